@@ -53,9 +53,9 @@ def int_field(v: Column, name: str, kind: str = "int") -> Column:
     t = _kind(x)
     text = F.try_variant_get(x, "$", "string")
     number = F.when(t.rlike(_NUMERIC), F.try_variant_get(x, "$", "decimal(38,9)")).when(
-        t == "STRING", F.try_cast(text, T.DecimalType(38, 9)))
+        t == "STRING", text.try_cast(T.DecimalType(38, 9)))
     target = T.IntegerType() if kind == "int" else T.LongType()
-    return F.when(number == F.floor(number), F.try_cast(number, target))
+    return F.when(number == F.floor(number), number.try_cast(target))
 
 
 def double_field(v: Column, name: str) -> Column:

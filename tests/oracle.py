@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -53,6 +54,11 @@ def _norm(v):
         pass
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     return v
 
 

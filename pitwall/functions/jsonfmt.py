@@ -47,9 +47,9 @@ def _kind(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
-def int_field(v: Column, name: str, kind: str = "int") -> Column:
-    """Integer field: JSON integers, integral numbers such as ``5.0`` and text such as ``"5"``."""
-    x = _field(v, name)
+def coerce_int(x: Column, kind: str = "int") -> Column:
+    """A VARIANT as an integer: JSON integers, integral numbers such as ``5.0`` and text
+    such as ``"5"``; anything else null."""
     t = _kind(x)
     text = F.try_variant_get(x, "$", "string")
     number = F.when(t.rlike(_NUMERIC), F.try_variant_get(x, "$", "decimal(38,9)")).when(
@@ -58,30 +58,29 @@ def int_field(v: Column, name: str, kind: str = "int") -> Column:
     return F.when(number == F.floor(number), number.try_cast(target))
 
 
-def double_field(v: Column, name: str) -> Column:
-    """Floating-point field: any JSON number, else null."""
-    x = _field(v, name)
+def coerce_double(x: Column) -> Column:
+    """A VARIANT as a double: any JSON number, else null."""
     return F.when(_kind(x).rlike(_NUMERIC), F.try_variant_get(x, "$", "double"))
 
 
-def string_field(v: Column, name: str) -> Column:
-    """Text field: JSON strings exactly as sent; other values null."""
-    x = _field(v, name)
+def coerce_string(x: Column) -> Column:
+    """A VARIANT as text: JSON strings exactly as sent; other values null."""
     return F.when(_kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def time_field(v: Column, name: str) -> Column:
-    """Event-time field: ISO-8601 text as a UTC instant (milliseconds), else null."""
-    return parse_time_text(string_field(v, name))
-
-
-def typed_field(v: Column, name: str, data_type: T.DataType) -> Column:
+def coerce(x: Column, data_type: T.DataType) -> Column:
+    """A VARIANT coerced to a declared feed type (times: ISO text to a UTC instant)."""
     if isinstance(data_type, T.IntegerType):
-        return int_field(v, name, "int")
+        return coerce_int(x, "int")
     if isinstance(data_type, T.LongType):
-        return int_field(v, name, "long")
+        return coerce_int(x, "long")
     if isinstance(data_type, T.DoubleType):
-        return double_field(v, name)
+        return coerce_double(x)
     if isinstance(data_type, T.TimestampType):
-        return time_field(v, name)
-    return string_field(v, name)
+        return parse_time_text(coerce_string(x))
+    return coerce_string(x)
+
+
+def typed_field(v: Column, name: str, data_type: T.DataType) -> Column:
+    """Field ``name`` of a JSON object VARIANT, coerced to ``data_type``; null when absent."""
+    return coerce(_field(v, name), data_type)

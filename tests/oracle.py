@@ -30,6 +30,17 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(x):
+    """JSON values compared by value: integral floats as integers."""
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    if isinstance(x, dict):
+        return {k: _plain(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_plain(v) for v in x]
+    return x
+
+
 def _norm(v):
     if v is None:
         return None
@@ -56,7 +67,7 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, str) and v[:1] in "{[":
         try:
-            return json.dumps(json.loads(v), sort_keys=True)
+            return json.dumps(_plain(json.loads(v)), sort_keys=True)
         except ValueError:
             return v
     return v

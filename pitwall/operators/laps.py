@@ -27,11 +27,13 @@ def complete_laps(laps: DataFrame) -> DataFrame:
 
 
 def asof_positions(laps: DataFrame, versions: DataFrame,
-                   block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = scan.DEFAULT_BLOCK_ROWS,
+                   stats: DataFrame | None = None) -> DataFrame:
     """Each lap with ``pos``: the position version in force at ``date_start``
-    (struct of time, seq, position), or null."""
+    (struct of time, seq, position), or null.  ``versions`` may be the raw position
+    messages: at equal dates the highest seq wins."""
     return asof_join(laps, versions, KEY, "date_start", "date", ["seq", "position"], "pos",
-                     block_rows)
+                     block_rows, stats, version_order="seq")
 
 
 def driver_join(laps: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -48,10 +50,11 @@ def driver_join(laps: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def enriched_laps(laps: DataFrame, versions: DataFrame, drivers: DataFrame,
-                  block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = scan.DEFAULT_BLOCK_ROWS,
+                  stats: DataFrame | None = None) -> DataFrame:
     """Complete laps with their as-of position and every matching driver row, unfiltered."""
     complete = complete_laps(laps)
-    stamped = asof_positions(complete, versions, block_rows)
+    stamped = asof_positions(complete, versions, block_rows, stats)
     joined = driver_join(stamped, drivers)
     return joined.select(F.col("seq").alias("lap_seq"), "driver_seq", *LAP_FIELDS,
                          F.col("pos.position").alias("position"), *DRIVER_TEXTS)
@@ -71,9 +74,10 @@ def latest_per_lap_key(enriched: DataFrame) -> DataFrame:
 
 
 def driver_laps(laps: DataFrame, versions: DataFrame, drivers: DataFrame,
-                block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = scan.DEFAULT_BLOCK_ROWS,
+                stats: DataFrame | None = None) -> DataFrame:
     """What position and team each driver had at the start of each lap: one row per lap key."""
-    return latest_per_lap_key(enriched_laps(laps, versions, drivers, block_rows))
+    return latest_per_lap_key(enriched_laps(laps, versions, drivers, block_rows, stats))
 
 
 def text_rejects(df: DataFrame, columns, limit: int, keys) -> DataFrame:

@@ -28,6 +28,12 @@ def position_versions(positions: DataFrame) -> DataFrame:
              "superseded")
 
 
+def block_stats(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per (session, driver) time spread of the raw feed, sizing the as-of scan blocks.
+    A partial aggregate straight off the scan; copies do not matter for sizing."""
+    return scan.time_stats(keyed_positions(positions), KEY, "date", block_rows)
+
+
 def latest_position(positions: DataFrame) -> DataFrame:
     """The newest message per (session, driver): latest date, then highest seq.
 
@@ -56,6 +62,6 @@ def newest_on_arrival(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK
 
 
 def accepted_versions(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Versions made only of messages that were newest on arrival."""
-    accepted = newest_on_arrival(positions, block_rows).where("accepted").drop("accepted")
-    return position_versions(accepted)
+    """Messages that were newest on arrival: the versions an arrival-order changelog holds.
+    At equal dates the as-of lookup keeps the highest seq."""
+    return newest_on_arrival(positions, block_rows).where("accepted").drop("accepted")

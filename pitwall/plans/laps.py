@@ -21,7 +21,8 @@ B = scan.DEFAULT_BLOCK_ROWS
 
 def _feeds(spark, tables_dir):
     config.apply_settings(spark)
-    return (read_feed(spark, tables_dir, "lap_feed"), read_feed(spark, tables_dir, "position_feed"),
+    return (read_feed(spark, tables_dir, "lap_feed"),
+            read_feed(spark, tables_dir, "position_feed", dedupe=False),
             read_feed(spark, tables_dir, "driver_feed"))
 
 
@@ -45,9 +46,10 @@ def position_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos_ops.position_versions(pos)
 
 
-def _asof_rows(laps: DataFrame, versions: DataFrame, block_rows: int) -> DataFrame:
+def _asof_rows(laps: DataFrame, versions: DataFrame, block_rows: int,
+               stats: DataFrame) -> DataFrame:
     stamped = lap_ops.asof_positions(laps.select("seq", *schemas.KEY, "date_start"), versions,
-                                     block_rows)
+                                     block_rows, stats)
     return stamped.select(F.col("seq").alias("lap_seq"), F.col("pos.seq").alias("position_seq"),
                           F.col("pos.time").alias("position_date"),
                           F.col("pos.position").alias("position"))
@@ -56,13 +58,15 @@ def _asof_rows(laps: DataFrame, versions: DataFrame, block_rows: int) -> DataFra
 def asof_position(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """For every lap message, the position version in force at the lap's start."""
     laps, pos, _ = _feeds(spark, tables_dir)
-    return _asof_rows(laps, pos_ops.position_versions(pos), block_rows)
+    return _asof_rows(laps, pos_ops.keyed_positions(pos), block_rows,
+                      pos_ops.block_stats(pos, block_rows))
 
 
 def asof_position_accepted(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """As ``asof_position``, counting only position messages that were newest on arrival."""
     laps, pos, _ = _feeds(spark, tables_dir)
-    return _asof_rows(laps, pos_ops.accepted_versions(pos, block_rows), block_rows)
+    return _asof_rows(laps, pos_ops.accepted_versions(pos, block_rows), block_rows,
+                      pos_ops.block_stats(pos, block_rows))
 
 
 def driver_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,20 +80,23 @@ def driver_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """Complete laps with as-of position and driver details, before any filtering."""
     laps, pos, drivers = _feeds(spark, tables_dir)
-    return lap_ops.enriched_laps(laps, pos_ops.position_versions(pos), drivers, block_rows)
+    return lap_ops.enriched_laps(laps, pos_ops.keyed_positions(pos), drivers, block_rows,
+                                 pos_ops.block_stats(pos, block_rows))
 
 
 def driver_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """Position and team of each driver at the start of each lap: one row per lap key."""
     laps, pos, drivers = _feeds(spark, tables_dir)
-    out = lap_ops.driver_laps(laps, pos_ops.position_versions(pos), drivers, block_rows)
+    out = lap_ops.driver_laps(laps, pos_ops.keyed_positions(pos), drivers, block_rows,
+                              pos_ops.block_stats(pos, block_rows))
     return out.select(*schemas.DRIVER_LAP_COLUMNS)
 
 
 def rejected_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """Enriched laps whose driver texts exceed the store's 255-character columns."""
     laps, pos, drivers = _feeds(spark, tables_dir)
-    out = lap_ops.driver_laps(laps, pos_ops.position_versions(pos), drivers, block_rows)
+    out = lap_ops.driver_laps(laps, pos_ops.keyed_positions(pos), drivers, block_rows,
+                              pos_ops.block_stats(pos, block_rows))
     return lap_ops.rejected_laps(out)
 
 

@@ -7,6 +7,12 @@ sessions in a new folder and then overwrites just those partitions
 (dynamic partition overwrite), so the store is never read and written by the
 same job.  Applying a batch twice leaves the store as it was.
 
+A streaming job instead replaces every row of the (session, driver) keys it
+touched (``replace_keys``): a lap that no longer qualifies is kept as a dead row
+(``live`` false) rather than deleted, so emptied partitions need no file removal
+and a key that comes back keeps its id.  ``first_null`` records whether a key was
+first stored without driver details.
+
 ``ControlStore`` appends race-control messages with ids; a message already
 stored (by seq) is skipped, so a replayed batch adds nothing.
 """
@@ -14,6 +20,7 @@ stored (by seq) is skipped, so a replayed batch adds nothing.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +38,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-LAP_STORE = T.StructType(schemas.STORED_LAPS.fields + [T.StructField("first_seq", T.LongType())])
+LAP_STORE = T.StructType(schemas.STORED_LAPS.fields + [
+    T.StructField("first_seq", T.LongType()), T.StructField("live", T.BooleanType()),
+    T.StructField("first_null", T.BooleanType())])
+DRIVER_TEXTS = ["name_acronym", "team_name", "team_colour"]
+
+
+def _no_driver() -> F.Column:
+    return F.col("name_acronym").isNull() & F.col("team_name").isNull() & F.col("team_colour").isNull()
 CONTROL_STORE = T.StructType([T.StructField("id", T.LongType()), T.StructField("seq", T.LongType())]
                              + [f for f in schemas.CONTROL.fields if f.name != "seq"])
 
@@ -57,7 +71,8 @@ class LapStore:
 
     def seed(self, stored: DataFrame) -> None:
         """Create the store from an existing stored-laps table (ids kept)."""
-        stored.select(*schemas.STORED_LAP_COLUMNS, F.lit(None).cast("long").alias("first_seq")) \
+        stored.select(*schemas.STORED_LAP_COLUMNS, F.lit(None).cast("long").alias("first_seq"),
+                      F.lit(True).alias("live"), _no_driver().alias("first_null")) \
             .write.mode("overwrite").partitionBy("session_key").parquet(self.path)
 
     def merge(self, new: DataFrame) -> DataFrame:
@@ -76,22 +91,58 @@ class LapStore:
         cols = {}
         for c in schemas.DRIVER_LAP_COLUMNS + ["first_seq"]:
             cols[c] = F.when(is_new, F.col(c)).otherwise(F.col(f"_o_{c}"))
+        cols["live"] = F.when(is_new, F.lit(True)).otherwise(F.col("_o_live"))
+        cols["first_null"] = F.col("_o_first_null")
         merged = joined.select(F.col("_o_id").alias("old_id"), *[v.alias(k) for k, v in cols.items()])
-        fresh = merged.where(F.col("old_id").isNull())
+        return self._with_ids(merged, top)
+
+    def _with_ids(self, merged: DataFrame, top: int) -> DataFrame:
+        """Keep stored ids; number new keys after ``top`` in first-seq order."""
+        fresh = merged.where(F.col("old_id").isNull()).withColumn("first_null", _no_driver())
         keep = merged.where(F.col("old_id").isNotNull()).withColumn("id", F.col("old_id"))
         fresh = id_ops.consecutive_ids(fresh, "first_seq", top, "id", self.block_rows)
         return keep.unionByName(fresh).select(*LAP_STORE.fieldNames())
 
-    def upsert(self, new: DataFrame) -> None:
-        merged = self.merge(new)
+    def replace_keys(self, new: DataFrame, touched: DataFrame, batch_id: int | None = None) -> None:
+        """Make the stored rows of the ``touched`` (session, driver) keys equal ``new``: rows of
+        those keys missing from ``new`` turn dead, keys in ``new`` are live with their stored
+        id (or a new one).  Other keys are untouched."""
+        sessions = [r[0] for r in touched.select("session_key").distinct().collect()]
+        if not sessions:
+            return
+        stored = self.read()
+        top = id_ops.max_id(stored)
+        old = stored.where(F.col("session_key").isin(sessions))
+        untouched = old.join(touched, schemas.KEY, "left_anti")
+        old_touched = old.join(touched, schemas.KEY, "left_semi")
+        n = new.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq", F.lit(True).alias("_new"))
+        o = old_touched.select(*[F.col(c).alias(f"_o_{c}") for c in LAP_STORE.fieldNames()])
+        on = reduce(lambda a, b: a & b,
+                    [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in schemas.LAP_KEY])
+        joined = n.join(o, on, "full_outer")
+        is_new = F.col("_new").isNotNull()
+        cols = {c: F.when(is_new, F.col(c)).otherwise(F.col(f"_o_{c}"))
+                for c in schemas.DRIVER_LAP_COLUMNS + ["first_seq"]}
+        cols["live"] = is_new
+        cols["first_null"] = F.col("_o_first_null")
+        merged = joined.select(F.col("_o_id").alias("old_id"), *[v.alias(k) for k, v in cols.items()])
+        result = self._with_ids(merged, top).unionByName(untouched.select(*LAP_STORE.fieldNames()))
+        self._replace_sessions(result)
+
+    def _replace_sessions(self, rows: DataFrame) -> None:
         stage = f"{self.staging}/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy("session_key").parquet(stage)
+        rows.write.mode("overwrite").partitionBy("session_key").parquet(stage)
         staged = self.spark.read.schema(LAP_STORE).parquet(stage)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("session_key").parquet(self.path)
 
+    def upsert(self, new: DataFrame) -> None:
+        self._replace_sessions(self.merge(new))
+
     def table(self) -> DataFrame:
-        return self.read().select(*schemas.STORED_LAP_COLUMNS)
+        """The live stored rows with the store's columns."""
+        return self.read().where(F.coalesce(F.col("live"), F.lit(True))).select(
+            *schemas.STORED_LAP_COLUMNS)
 
 
 class ControlStore:

@@ -10,6 +10,7 @@ the same result.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,10 +207,43 @@ def _history(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/history/{table}", schema).select(*schema.fieldNames())
 
 
+WATERMARKS = "batch long, lap_max timestamp, position_max timestamp"
+
+
+def _advance_watermarks(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int):
+    """Running maxima of lap and position event times, kept per batch id.  Returns the
+    watermark before and after this batch: the smaller of the two maxima minus the delay."""
+    path = f"{out_dir}/watermarks"
+    prev = None
+    if _exists(spark, path):
+        prev = spark.read.schema(WATERMARKS).parquet(path).where(F.col("batch") < batch_id) \
+            .orderBy(F.col("batch").desc()).first()
+    now = batch.agg(
+        F.max(F.when(F.col("feed") == "lap_feed", F.col("date_start"))).alias("lap_max"),
+        F.max(F.when(F.col("feed") == "position_feed", F.col("date"))).alias("position_max")).first()
+    lap_max = max([t for t in (prev and prev["lap_max"], now["lap_max"]) if t is not None], default=None)
+    pos_max = max([t for t in (prev and prev["position_max"], now["position_max"]) if t is not None],
+                  default=None)
+    spark.createDataFrame([(batch_id, lap_max, pos_max)], WATERMARKS).write.mode("overwrite") \
+        .parquet(f"{path}/b={batch_id}")
+
+    def mark(a, b):
+        if a is None or b is None:
+            return None
+        return min(a, b) - timedelta(milliseconds=schemas.WATERMARK_DELAY_MS)
+    before = mark(prev["lap_max"], prev["position_max"]) if prev is not None else None
+    return before, mark(lap_max, pos_max)
+
+
 def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
-                        block_rows: int = B, audit: bool = False) -> None:
+                        block_rows: int = B, audit: bool = False, emit: str = "now") -> None:
     """Append the batch to the feed histories, recompute driver laps for every (session,
-    driver) the batch touches, and replace all stored rows of those keys."""
+    driver) the batch touches, and replace all stored rows of those keys.
+
+    ``emit="now"`` stores laps at once and corrects them later.  ``emit="watermark"``
+    holds a lap until both input watermarks (greatest lap and position event time minus
+    five seconds) have passed its start; laps released by an advancing watermark are
+    stored in the batch that moves it."""
     batch = batch.persist()
     try:
         for table in ("lap_feed", "position_feed", "driver_feed"):
@@ -218,7 +252,19 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
             rows.write.mode("overwrite").partitionBy("session_key").parquet(
                 _batch_folder(f"{out_dir}/history/{table}", batch_id))
         touched = batch.where(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()) \
-            .select(*schemas.KEY).distinct().persist()
+            .select(*schemas.KEY).distinct()
+        watermark = None
+        if emit == "watermark":
+            before, watermark = _advance_watermarks(spark, out_dir, batch, batch_id)
+            if watermark is not None:
+                released = _history(spark, out_dir, "lap_feed").where(
+                    F.col("date_start") <= F.lit(watermark))
+                if before is not None:
+                    released = released.where(F.col("date_start") > F.lit(before))
+                touched = touched.unionByName(released.where(
+                    F.col("session_key").isNotNull() & F.col("driver_number").isNotNull())
+                    .select(*schemas.KEY)).distinct()
+        touched = touched.persist()
         sessions = [r[0] for r in touched.select("session_key").distinct().collect()]
         if not sessions:
             return
@@ -234,6 +280,9 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
                                      block_rows, stats)
         good = result.where(lap_ops.fits_store(result)).select(
             *schemas.DRIVER_LAP_COLUMNS, "first_seq")
+        if emit == "watermark":
+            good = good.where(F.lit(watermark).isNotNull()
+                              & (F.col("date_start") <= F.lit(watermark)))
         store = LapStore(spark, f"{out_dir}/driver_laps", block_rows=block_rows)
         store.replace_keys(good, touched, batch_id)
         if audit:
@@ -250,19 +299,20 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
 
 def start_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      block_rows: int = B, audit: bool = False) -> StreamingQuery:
+                      block_rows: int = B, audit: bool = False, emit: str = "now") -> StreamingQuery:
     stream = lap_input_stream(spark, landing_dir, max_files_per_trigger)
     return _start(stream, "driver_laps",
-                  lambda df, bid: enrich_batch_stream(spark, out_dir, df, bid, block_rows, audit),
+                  lambda df, bid: enrich_batch_stream(spark, out_dir, df, bid, block_rows, audit,
+                                                      emit),
                   f"{out_dir}/checkpoints/driver_laps", available_now)
 
 
 def run_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
                     max_files_per_trigger: int | None = None, block_rows: int = B,
-                    audit: bool = False) -> DataFrame:
-    """Enrich laps continuously (emit at once, correct later) until the input is drained."""
+                    audit: bool = False, emit: str = "now") -> DataFrame:
+    """Enrich laps continuously until the input is drained (see ``enrich_batch_stream``)."""
     start_driver_laps(spark, landing_dir, out_dir, max_files_per_trigger, True,
-                      block_rows, audit).awaitTermination()
+                      block_rows, audit, emit).awaitTermination()
     return LapStore(spark, f"{out_dir}/driver_laps").table()
 
 

@@ -45,11 +45,15 @@ def time_stats(df: DataFrame, keys: Sequence[str], time_col: str,
                         blocks.cast("long").alias("_blocks"))
 
 
-def time_blocks(df: DataFrame, keys: Sequence[str], time_col: str, stats: DataFrame) -> DataFrame:
-    """Block id of each row from its key's slice width; rows outside the span clip to the ends."""
+def time_blocks(df: DataFrame, keys: Sequence[str], time_col: str, stats: DataFrame,
+                descending: bool = False) -> DataFrame:
+    """Block id of each row from its key's slice width; rows outside the span clip to the ends.
+    With ``descending`` the ids rise as time falls, for scans that walk time backwards."""
     t = F.unix_millis(F.col(time_col))
     raw = F.floor((t - F.col("_t0")) / F.col("_width"))
     block = F.least(F.greatest(raw, F.lit(0)), F.col("_blocks") - 1)
+    if descending:
+        block = F.col("_blocks") - 1 - block
     joined = df.join(stats, list(keys), "left")
     return joined.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long")) \
         .drop("_t0", "_width", "_blocks")
@@ -68,7 +72,8 @@ def prefix_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
                 out: str, inclusive: bool = True) -> DataFrame:
     """``out`` = the last non-null ``value`` among earlier rows of the key (and the row itself
     when ``inclusive``), in ``order``.  ``df`` must carry a block column from
-    ``seq_blocks``/``time_blocks`` that rises with ``order`` inside each key.
+    ``seq_blocks``/``time_blocks`` that rises with ``order`` inside each key.  ``order``
+    holds ascending value expressions (negate a value to walk it backwards).
     """
     end = 0 if inclusive else -1
     w_block = _window(keys, BLOCK).orderBy(*order).rowsBetween(

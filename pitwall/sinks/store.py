@@ -79,8 +79,9 @@ class LapStore:
         """Merged rows of the sessions ``new`` touches.  ``new`` holds the driver-lap columns and
         ``first_seq``, one row per lap key."""
         stored = self.read()
-        touched = new.select("session_key").distinct()
-        old = stored.join(touched, "session_key", "left_semi")
+        # The sessions a batch touches are few; a literal list prunes the store's partitions.
+        sessions = [r[0] for r in new.select("session_key").distinct().collect()]
+        old = stored.where(F.col("session_key").isin(sessions))
         top = id_ops.max_id(stored)
         n = new.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq", F.lit(True).alias("_new"))
         o = old.select(*[F.col(c).alias(f"_o_{c}") for c in LAP_STORE.fieldNames()])

@@ -1,4 +1,7 @@
-"""Hand-built cases for the behaviours the sample tables cannot pin down."""
+"""Hand-built cases for the behaviours the sample tables cannot pin down.
+
+All sessions, drivers, teams, laps and messages here are made up for the tests.
+"""
 
 import json
 from datetime import datetime, timedelta, timezone
@@ -101,6 +104,7 @@ def test_export_time_text(spark):
 
 
 def test_tolerant_field_decoding(spark):
+    # Made-up messages, some deliberately broken ('{bad' is truncated JSON).
     values = ['{"n": 5}', '{"n": "5"}', '{"n": 5.0}', '{"n": 5.5}', '{"n": true}', '{"n": "x"}',
               '{"m": 1}', '{bad', '[1, 2]', None]
     df = spark.createDataFrame([(v,) for v in values], "value string")

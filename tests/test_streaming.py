@@ -1,4 +1,7 @@
-"""Streaming jobs converge to the batch answers across batches, restarts and late rows."""
+"""Streaming jobs converge to the batch answers across batches, restarts and late rows.
+
+The feeds here are made up for the tests (see test_edge_cases).
+"""
 
 import json
 import time

@@ -89,3 +89,16 @@ def changelog_state(log: DataFrame) -> DataFrame:
     return live.select(*schemas.KEY,
                        typed_field(F.col("_m._v"), "date", T.TimestampType()).alias("date"),
                        typed_field(F.col("_m._v"), "position", T.IntegerType()).alias("position"))
+
+
+def kafka_topic_stream(spark, kafka_options: dict, topic: str, starting_offsets: str = "earliest"):
+    """A broker topic as a typed stream: the same decoding as for dumps, reading from the
+    earliest offset by default (needs Spark's Kafka connector on the classpath).  Each
+    (partition, offset) arrives once from Kafka, so no de-duplication is needed; unreadable
+    values give no row."""
+    raw = (spark.readStream.format("kafka").options(**kafka_options)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    log = raw.selectExpr("topic", "partition", "offset", "CAST(key AS STRING) AS msg_key",
+                         "CAST(value AS STRING) AS value", "timestamp AS ingested_at")
+    parsed = with_parsed(log).where(F.col("_v").isNotNull())
+    return parsed.select(F.col("offset").alias("seq"), *decode_fields(parsed, TOPIC_FIELDS[topic]))

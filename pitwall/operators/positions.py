@@ -54,7 +54,10 @@ def newest_on_arrival(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK
     all).  Out-of-order arrivals are not.  Adds ``accepted`` (boolean).
     The running maximum is a blocked scan, so a hot key stays parallel.
     """
-    keyed = scan.seq_blocks(keyed_positions(positions).dropDuplicates(["seq"]), "seq", block_rows)
+    blocked = scan.seq_blocks(keyed_positions(positions), "seq", block_rows)
+    # One shuffle by (key, block) serves both the copy removal (copies share key, block and
+    # seq) and the window of the scan.
+    keyed = blocked.repartition(*KEY, scan.BLOCK).dropDuplicates([*KEY, scan.BLOCK, "seq"])
     walked = scan.prefix_max(keyed, KEY, [F.col("seq")], F.col("date"), "_prev_max")
     return walked.withColumn(
         "accepted", F.col("_prev_max").isNull() | (F.col("date") >= F.col("_prev_max"))

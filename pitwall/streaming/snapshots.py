@@ -54,14 +54,25 @@ def _lap_key(rec: F.Column) -> F.Column:
 
 
 def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
-                  block_rows: int = B) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(messages, changed lap rows, new state) for one batch of fetches after ``state``."""
+                  block_rows: int = B, held: list | None = None
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(messages, changed lap rows, new state) for one batch of fetches after ``state``.
+    Intermediate tables read more than once are persisted and appended to ``held`` for
+    the caller to release once the outputs are written."""
+    held = held if held is not None else []
+
+    def keep(df: DataFrame) -> DataFrame:
+        df = df.persist()
+        held.append(df)
+        return df
+
+    state = keep(state)
     srow = state.where(F.col("kind") == "session").first()
     erow = state.where(F.col("kind") == "epoch").first()
     prev_epoch = erow["epoch"] if erow is not None else 0
     session_set = srow is not None and srow["is_set"]
 
-    fetches = snap.fetch_table(snap.with_array(polls))
+    fetches = keep(snap.fetch_table(snap.with_array(polls)))
     if session_set:
         seed_cycle = spark.createDataFrame(
             [(SEED_ID, SEED_ID, "race_control", 1, srow["session_key"])],
@@ -71,7 +82,7 @@ def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
         keyed = fetches
     events = snap.session_events(keyed, block_rows)
     shift = (prev_epoch - 1) if session_set else prev_epoch
-    events = events.withColumn("epoch", (F.col("epoch") + F.lit(shift)).cast("int"))
+    events = keep(events.withColumn("epoch", (F.col("epoch") + F.lit(shift)).cast("int")))
     epoched = snap.fetch_epochs(fetches, events, block_rows)
     # Fetches before the batch's first event stay in the previous epoch.
     first_event = events.where("event").where(F.col("cycle") != SEED_ID).agg(F.min("cycle")).first()[0]
@@ -84,8 +95,8 @@ def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
         F.lit(SEED_ID).cast("long").alias("fetch_id"), F.lit(SEED_ID).cast("long").alias("cycle"),
         "feed", "size", F.lit(None).cast("long").alias("first_key"),
         F.lit(prev_epoch).cast("int").alias("epoch"))
-    marked = snap.with_marks(epoched.unionByName(marks), block_rows).where(
-        F.col("fetch_id") != SEED_ID)
+    marked = keep(snap.with_marks(epoched.unionByName(marks), block_rows).where(
+        F.col("fetch_id") != SEED_ID))
 
     control = events.where("event").where(F.col("cycle") != SEED_ID).select(
         "fetch_id", F.lit(-1).alias("ordinal"), F.lit(schemas.CONTROL_TOPIC).alias("topic"),
@@ -98,8 +109,8 @@ def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
         parts.append(new.where(F.col("feed") == feed).select(
             "fetch_id", "ordinal", F.lit(schemas.FEED_TOPICS[feed]).alias("topic"),
             snap.record_json(rec).alias("value")))
-    laps = new.where(F.col("feed") == snap.LAPS).select(
-        "fetch_id", "ordinal", "epoch", snap.record(F.col("el"), snap.LAPS).alias("rec"))
+    laps = keep(new.where(F.col("feed") == snap.LAPS).select(
+        "fetch_id", "ordinal", "epoch", snap.record(F.col("el"), snap.LAPS).alias("rec")))
     seeds = state.where(F.col("kind") == "lap").select(
         F.lit(SEED_ID).cast("long").alias("fetch_id"), F.lit(0).alias("ordinal"),
         F.lit(prev_epoch).cast("int").alias("epoch"),
@@ -156,10 +167,15 @@ def ingest_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     """One micro-batch: messages and changed laps from the saved state, state saved first,
     then messages published (overwriting this batch id's folder, so replays are exact)."""
     state = _latest_state(spark, f"{out_dir}/state", batch_id)
-    messages, changed, new_state = process_batch(spark, batch, state, block_rows)
-    new_state.write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
-    changed.write.mode("overwrite").parquet(f"{out_dir}/changed_laps/batch={batch_id}")
-    messages.write.mode("overwrite").parquet(f"{out_dir}/messages/batch={batch_id}")
+    held: list = []
+    try:
+        messages, changed, new_state = process_batch(spark, batch, state, block_rows, held)
+        new_state.write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{out_dir}/changed_laps/batch={batch_id}")
+        messages.write.mode("overwrite").parquet(f"{out_dir}/messages/batch={batch_id}")
+    finally:
+        for df in held:
+            df.unpersist()
 
 
 def run_snapshot_ingest(spark: SparkSession, landing_dir: str, out_dir: str,

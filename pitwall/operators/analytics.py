@@ -192,6 +192,23 @@ def gap_to_leader(laps: DataFrame) -> DataFrame:
         ((F.col("_end_us") - F.col("_lead.e")) / 1e6).alias("gap_s"))
 
 
+def stint_summary(laps: DataFrame, block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Stints per driver and session: runs of stored laps in lap order, a new stint starting
+    at every lap without a usable time (an out lap, or the first lap).  Per stint: first and
+    last lap number, laps, timed laps and their mean and best time.  The stint number is a
+    running count over the driver's laps, done as a blocked scan."""
+    ok = laps.where(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()
+                    & F.col("lap_number").isNotNull())
+    starts = F.when(timed(), F.lit(0)).otherwise(F.lit(1))
+    blocked = scan.seq_blocks(ok, "lap_number", block_rows)
+    numbered = scan.prefix_sum(blocked, KEY, [F.col("lap_number")], starts, "stint")
+    t = F.when(timed(), F.col("lap_duration"))
+    return numbered.groupBy(*KEY, "stint").agg(
+        F.min("lap_number").alias("first_lap"), F.max("lap_number").alias("last_lap"),
+        F.count(F.lit(1)).alias("laps"), F.count(t).alias("timed_laps"),
+        F.avg(t).alias("mean_s"), F.min(t).alias("best_s"))
+
+
 def redelivered(df: DataFrame, identity: list[str], label: F.Column) -> DataFrame:
     """rows, messages, re-deliveries and messages seen more than once, per ``label``."""
     per = df.groupBy(label.alias("feed"), *identity).agg(F.count(F.lit(1)).alias("_n"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall import config, schemas
 from pitwall.operators import laps as lap_ops
+from pitwall.operators.asof import asof_join
 from pitwall.operators import positions as pos_ops
 from pitwall.operators import scan
 from pitwall.sources.tables import read_feed
@@ -104,3 +105,27 @@ def lap_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lap keys whose complete content changed after first being sent."""
     config.apply_settings(spark)
     return lap_ops.lap_corrections(read_feed(spark, tables_dir, "lap_feed"))
+
+
+def classification(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
+    """Running order at the end of each session: every driver's position in force at the
+    session's first chequered flag (an as-of lookup), or the driver's latest position when
+    the session never showed the flag.  ``at`` is the instant used."""
+    from pitwall.operators import control as ctl_ops
+    config.apply_settings(spark)
+    pos = read_feed(spark, tables_dir, "position_feed", dedupe=False)
+    control = read_feed(spark, tables_dir, "control_feed", dedupe=False)
+    ends = ctl_ops.session_end(control).select("session_key", F.col("first_end").alias("at"))
+    drivers = pos_ops.keyed_positions(pos).select(*schemas.KEY).distinct()
+    facts = drivers.join(ends, "session_key", "left")
+    ended = facts.where(F.col("at").isNotNull())
+    found = asof_join(ended, pos_ops.keyed_positions(pos), schemas.KEY, "at", "date",
+                              ["seq", "position"], "pos", block_rows,
+                              pos_ops.block_stats(pos, block_rows), version_order="seq")
+    at_end = found.select(*schemas.KEY, "at", F.col("pos.position").alias("position"),
+                          F.col("pos.time").alias("position_date"))
+    latest = pos_ops.latest_position(pos).join(
+        facts.where(F.col("at").isNull()).select(*schemas.KEY), schemas.KEY, "left_semi")
+    open_sessions = latest.select(*schemas.KEY, F.col("date").alias("at"), "position",
+                                  F.col("date").alias("position_date"))
+    return at_end.unionByName(open_sessions)

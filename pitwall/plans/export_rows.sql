@@ -8,8 +8,8 @@ WITH s AS (
 )
 SELECT CAST(id AS VARCHAR) AS row_id,
        CASE WHEN date_start IS NULL THEN NULL
-            WHEN epoch_us(date_start) % 1000000 = 0 THEN strftime(date_start, '%Y-%m-%dT%H:%M:%S')
-            ELSE strftime(date_start, '%Y-%m-%dT%H:%M:%S.%f') END AS date_start_text,
+            WHEN epoch_us(date_start) % 1000000 = 0 THEN strftime(date_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(date_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') END AS date_start_text,
        session_key, driver_number, lap_duration, lap_number, st_speed, position,
        name_acronym, team_name, team_colour
 FROM stored_laps WHERE session_key = (SELECT session_key FROM s)

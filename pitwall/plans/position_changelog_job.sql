@@ -7,5 +7,5 @@ w AS (SELECT *, max(date) OVER (PARTITION BY session_key, driver_number ORDER BY
 SELECT seq, session_key, driver_number, date, position,
        json_object('driver_number', driver_number, 'session_key', session_key)::VARCHAR AS msg_key,
        json_object('session_key', session_key, 'driver_number', driver_number,
-                   'date', strftime(date, '%Y-%m-%dT%H:%M:%S.%gZ'), 'position', position)::VARCHAR AS msg_value
+                   'date', strftime(date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'), 'position', position)::VARCHAR AS msg_value
 FROM w WHERE prev_max IS NULL OR date >= prev_max

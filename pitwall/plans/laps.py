@@ -20,11 +20,14 @@ from pitwall.sources.tables import read_feed
 B = scan.DEFAULT_BLOCK_ROWS
 
 
-def _feeds(spark, tables_dir):
+def _feeds(spark, tables_dir, dedupe: bool = True):
+    """Lap, position and driver feeds.  Position copies never need removing (ties go to the
+    highest seq); lap and driver copies only matter where one row per message is returned,
+    since the per-lap-key pick collapses identical copies."""
     config.apply_settings(spark)
-    return (read_feed(spark, tables_dir, "lap_feed"),
+    return (read_feed(spark, tables_dir, "lap_feed", dedupe=dedupe),
             read_feed(spark, tables_dir, "position_feed", dedupe=False),
-            read_feed(spark, tables_dir, "driver_feed"))
+            read_feed(spark, tables_dir, "driver_feed", dedupe=dedupe))
 
 
 def complete_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def enriched_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) ->
 
 def driver_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """Position and team of each driver at the start of each lap: one row per lap key."""
-    laps, pos, drivers = _feeds(spark, tables_dir)
+    laps, pos, drivers = _feeds(spark, tables_dir, dedupe=False)
     out = lap_ops.driver_laps(laps, pos_ops.keyed_positions(pos), drivers, block_rows,
                               pos_ops.block_stats(pos, block_rows))
     return out.select(*schemas.DRIVER_LAP_COLUMNS)
@@ -95,7 +98,7 @@ def driver_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) -> Da
 
 def rejected_laps(spark: SparkSession, tables_dir: str, block_rows: int = B) -> DataFrame:
     """Enriched laps whose driver texts exceed the store's 255-character columns."""
-    laps, pos, drivers = _feeds(spark, tables_dir)
+    laps, pos, drivers = _feeds(spark, tables_dir, dedupe=False)
     out = lap_ops.driver_laps(laps, pos_ops.keyed_positions(pos), drivers, block_rows,
                               pos_ops.block_stats(pos, block_rows))
     return lap_ops.rejected_laps(out)

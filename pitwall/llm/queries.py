@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm import exact_dedup, secret_scan, sequence_packing, sharding, token_output
+from pitwall.llm import (
+    decontamination, exact_dedup, html_text, language_id, licence_scan, secret_scan, sequence_packing, sharding, token_output)
+from pitwall.llm.near_duplicates import near_duplicate_classes
 from pitwall.llm.tables import read_columns, stored
 from pitwall.llm.tokens import vocabulary
 
@@ -57,3 +59,37 @@ def document_token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as packed rows of 4096 token ids."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
     return token_output.packed_rows(docs, vocabulary(), end_id=49407, id_type="<u2")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the class of documents that nearly equal it."""
+    return near_duplicate_classes(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model trained on three quarters of them."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    model = language_id.train_on_fold(docs)
+    return docs.select("doc_id", (~language_id.training_fold(F.col("doc_id"))).alias("held_out"),
+                       language_id.predicted(model, F.col("text")).alias("_found")) \
+        .select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), "_found.score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, also slightly changed."""
+    return decontamination.find_items(read_columns(spark, tables_dir, "documents", "doc_id", "text"),
+                                      read_columns(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_columns(spark, tables_dir, "pages", "page_id", "url", "html")
+    return pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    model = licence_scan.train(licence_scan.background_sample(docs, "doc_id", "text"))
+    return licence_scan.document_licences(docs, model)

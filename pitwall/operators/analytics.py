@@ -100,39 +100,19 @@ def approx_lap_quantiles(laps: DataFrame, accuracy: int = 10000) -> DataFrame:
         "session_key", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_distinct_drivers(positions: DataFrame, lg_k: int = 12,
-                            exact_below: int = 256) -> DataFrame:
-    """Distinct drivers per session, and distinct (session, driver) pairs overall, from
-    mergeable HyperLogLog sketches: one sketch per session, unioned for the total.
-    Sessions whose estimate is small are recounted exactly from their distinct drivers,
-    so small counts carry no sketch error; the total is then the exact sum."""
+def approx_distinct_drivers(positions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct drivers per session, and distinct (session, driver) pairs overall (session null),
+    from mergeable HyperLogLog sketches: one sketch per session, united for the total.  The
+    relative standard error is 0.8 %; a sketch of few values still lists them, so small counts
+    are exact."""
     ok = positions.where(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull())
-    pair = F.concat_ws(":", F.col("session_key").cast("string"),
-                       F.col("driver_number").cast("string"))
+    pair = F.concat_ws(":", F.col("session_key").cast("string"), F.col("driver_number").cast("string"))
     per = ok.groupBy("session_key").agg(F.count(F.lit(1)).alias("exact_rows"),
-                                        F.hll_sketch_agg(pair, lg_k).alias("_sk"))
-    est = per.select("session_key", "exact_rows",
-                     F.hll_sketch_estimate("_sk").alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select("session_key")
-    exact = ok.join(small, "session_key", "left_semi").select(*KEY).distinct() \
-        .groupBy("session_key").agg(F.count(F.lit(1)).alias("_exact"))
-    sessions = est.join(exact, "session_key", "left").select(
-        "session_key", "exact_rows", F.coalesce("_exact", "_est").alias("drivers"),
-        F.col("_exact").isNotNull().alias("_is_exact"))
-    union = per.agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_union"))
-    sums = sessions.agg(F.sum("exact_rows").alias("_rows"), F.sum("drivers").alias("_sum"),
-                        F.bool_and("_is_exact").alias("_all_exact"))
-    both = sums.select("_rows", "_sum", "_all_exact", F.lit(None).cast("long").alias("_union")) \
-        .unionByName(union.select(F.lit(None).cast("long").alias("_rows"),
-                                  F.lit(None).cast("long").alias("_sum"),
-                                  F.lit(None).cast("boolean").alias("_all_exact"), "_union"))
-    total = both.agg(F.max("_rows").alias("_rows"), F.max("_sum").alias("_sum"),
-                     F.max("_all_exact").alias("_all_exact"), F.max("_union").alias("_union"))
-    total = total.select(F.lit(None).cast("long").alias("session_key"),
-                         F.coalesce("_rows", F.lit(0)).alias("exact_rows"),
-                         F.when(F.col("_all_exact"), F.col("_sum"))
-                         .otherwise(F.col("_union")).alias("drivers"))
-    return sessions.drop("_is_exact").unionByName(total)
+                                        F.hll_sketch_agg(pair, lg_k).alias("_sketch"))
+    total = per.agg(F.coalesce(F.sum("exact_rows"), F.lit(0)).alias("exact_rows"),
+                    F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_sketch")), F.lit(0)).alias("drivers"))
+    return per.select("session_key", "exact_rows", F.hll_sketch_estimate("_sketch").alias("drivers")) \
+        .unionByName(total.select(F.lit(None).cast("long").alias("session_key"), "exact_rows", "drivers"))
 
 
 def position_feed_gaps(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK_ROWS,

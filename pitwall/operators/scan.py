@@ -10,8 +10,8 @@ gives the carry-in from the earlier blocks.  The carry joins back on
 
 Blocks follow a sequence number (``seq_blocks``: arrival order is unique per
 message, so a block holds at most ``block_rows`` messages) or an event time
-(``time_blocks``: per key, the time span is cut into ``count / block_rows``
-equal slices from a small per-key statistics table).
+(``time_blocks``: keys with more than ``block_rows`` rows are cut at quantiles of their
+times, so blocks hold equal shares of the rows however the times spread).
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ BLOCK = "_block"
 # small enough that one block always fits one task.
 DEFAULT_BLOCK_ROWS = 1 << 20
 
+# Blocks of a key that has more rows than that.
+HOT_KEY_BLOCKS = 128
+
 
 def seq_blocks(df: DataFrame, seq_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Block id from a unique arrival number: at most ``block_rows`` rows per block."""
@@ -35,28 +38,26 @@ def seq_blocks(df: DataFrame, seq_col: str, block_rows: int = DEFAULT_BLOCK_ROWS
 
 def time_stats(df: DataFrame, keys: Sequence[str], time_col: str,
                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Per key: first time, and the slice width that gives about ``block_rows`` rows a slice."""
-    t = F.unix_millis(F.col(time_col))
-    stats = df.where(F.col(time_col).isNotNull()).groupBy(*keys).agg(
-        F.min(t).alias("_t0"), F.max(t).alias("_t1"), F.count(F.lit(1)).alias("_n"))
-    blocks = F.ceil(F.col("_n") / F.lit(block_rows))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / blocks))
-    return stats.select(*keys, "_t0", width.cast("long").alias("_width"),
-                        blocks.cast("long").alias("_blocks"))
+    """For each key with more than ``block_rows`` rows: the times that cut it into equal shares."""
+    timed = df.where(F.col(time_col).isNotNull()).select(*keys, F.unix_millis(F.col(time_col)).alias("_t"))
+    large = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_rows)
+    shares = [i / HOT_KEY_BLOCKS for i in range(1, HOT_KEY_BLOCKS)]
+    return timed.join(large.select(*keys), list(keys), "left_semi").groupBy(*keys).agg(
+        F.percentile_approx("_t", shares, 10 * HOT_KEY_BLOCKS).alias("_cuts"))
 
 
 def time_blocks(df: DataFrame, keys: Sequence[str], time_col: str, stats: DataFrame,
                 descending: bool = False) -> DataFrame:
-    """Block id of each row from its key's slice width; rows outside the span clip to the ends.
-    With ``descending`` the ids rise as time falls, for scans that walk time backwards."""
+    """Block id of each row: the number of its key's cuts before it.  With ``descending`` the ids
+    rise as time falls, for scans that walk time backwards.
+
+    Rows are dealt by key and block, so that a window over both never finds a whole hot key in
+    one task, whichever way the cuts were joined."""
     t = F.unix_millis(F.col(time_col))
-    raw = F.floor((t - F.col("_t0")) / F.col("_width"))
-    block = F.least(F.greatest(raw, F.lit(0)), F.col("_blocks") - 1)
-    if descending:
-        block = F.col("_blocks") - 1 - block
-    joined = df.join(stats, list(keys), "left")
-    return joined.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long")) \
-        .drop("_t0", "_width", "_blocks")
+    before = F.size(F.filter("_cuts", lambda cut: (cut >= t) if descending else (cut < t)))
+    block = F.when(F.col("_cuts").isNotNull() & t.isNotNull(), before).otherwise(0)
+    return df.join(stats, list(keys), "left").withColumn(BLOCK, block.cast("long")) \
+        .drop("_cuts").repartition(*keys, BLOCK)
 
 
 def _window(keys: Sequence[str], *more: str):

@@ -1,5 +1,5 @@
 -- Stored laps after merging the driver_laps result: new values win per lap key, stored ids
--- survive, unstored keys get ids above the highest stored id in order of their first lap seq.
+-- survive, unstored keys get ids above the highest stored id in order of the lap seq kept.
 WITH result AS (
 WITH laps AS (SELECT DISTINCT * FROM lap_feed),
 pos AS (SELECT DISTINCT * FROM position_feed),
@@ -13,7 +13,7 @@ complete AS (
   WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY session_key, driver_number, date ORDER BY seq DESC) = 1
 )
-SELECT min(l.seq) OVER (PARTITION BY l.session_key, l.driver_number, l.lap_number) AS first_seq,
+SELECT l.seq AS kept_seq,
        l.session_key, l.date_start, l.driver_number, l.lap_duration, l.lap_number, l.st_speed,
        p.position, d.name_acronym, d.team_name, d.team_colour
 FROM complete l
@@ -34,7 +34,7 @@ SELECT s.id, r.session_key, r.date_start, r.driver_number, r.lap_duration, r.lap
 FROM result r JOIN stored_laps s ON s.session_key = r.session_key
   AND s.driver_number = r.driver_number AND s.lap_number = r.lap_number
 UNION ALL
-SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY first_seq), session_key, date_start,
+SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY kept_seq), session_key, date_start,
        driver_number, lap_duration, lap_number, st_speed, position, name_acronym, team_name, team_colour
 FROM fresh
 UNION ALL

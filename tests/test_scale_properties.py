@@ -30,6 +30,29 @@ def test_hot_key_is_split_into_bounded_blocks(spark):
     assert hot.agg(F.max("count")).first()[0] <= 2 * 100
 
 
+def test_a_stray_date_does_not_fill_a_block(spark):
+    stray = spark.createDataFrame([(9_999, 1, 7, T0 + timedelta(days=300), 1)], schemas.POSITION)
+    pos = hot_positions(spark).unionByName(stray)
+    blocked = scan.time_blocks(pos, schemas.KEY, "date", scan.time_stats(pos, schemas.KEY, "date", 100))
+    assert blocked.groupBy(*schemas.KEY, scan.BLOCK).count().agg(F.max("count")).first()[0] <= 2 * 100
+
+
+def test_windows_deal_a_hot_key_by_block_without_broadcast(spark):
+    """Joining the cuts by a shuffle on the key alone must not carry over to the window."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pos = hot_positions(spark)
+        blocked = scan.time_blocks(pos, schemas.KEY, "date", scan.time_stats(pos, schemas.KEY, "date", 100))
+        walked = scan.prefix_last(blocked, schemas.KEY, [F.col("date"), F.col("seq")], F.col("position"), "last")
+        plan = walked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above_scan = plan[plan.index("Window ["):]
+    exchange = above_scan[above_scan.index("Exchange hashpartitioning("):].split(")", 1)[0]
+    assert scan.BLOCK in exchange
+
+
 def test_asof_over_a_hot_key_matches_a_single_block(spark):
     pos = hot_positions(spark)
     laps = spark.createDataFrame(

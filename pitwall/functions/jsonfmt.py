@@ -34,8 +34,7 @@ def to_message(columns: list[str], df_schema: T.StructType) -> Column:
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is a JSON object, else null."""
     parsed = F.try_parse_json(text)
-    is_object = F.ltrim(text).startswith("{") & parsed.isNotNull() & \
-        F.schema_of_variant(parsed).startswith("OBJECT")
+    is_object = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
     return F.when(is_object, parsed)
 
 

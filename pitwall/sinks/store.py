@@ -188,6 +188,9 @@ class ControlStore:
 
 
 def append_rejects(df: DataFrame, path: str) -> None:
+    """Add the rejects that ``path`` does not hold yet, so a repeated run adds none."""
+    if _exists(df.sparkSession, path):
+        df = df.subtract(df.sparkSession.read.schema(df.schema).parquet(path))
     df.write.mode("append").parquet(path)
 
 

@@ -90,7 +90,10 @@ def merge_latest(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(LATEST).parquet(stage)
     changed = staged.join(old_touched, [*schemas.KEY, "seq"], "left_anti")
-    changed.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/updates", batch_id))
+    # A replayed batch finds its own rows in the table already; its log of changes stands.
+    updates = _batch_folder(f"{out_dir}/updates", batch_id)
+    if not _exists(spark, f"{updates}/_SUCCESS"):
+        changed.write.mode("overwrite").parquet(updates)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("session_key").parquet(path)
 
@@ -235,14 +238,16 @@ def _advance_watermarks(spark: SparkSession, out_dir: str, batch: DataFrame, bat
 
 
 def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
-                        block_rows: int = B, audit: bool = False, emit: str = "now") -> None:
+                        block_rows: int = B, audit: bool = False, emit: str = "now",
+                        limit_texts: bool = False) -> None:
     """Append the batch to the feed histories, recompute driver laps for every (session,
     driver) the batch touches, and replace all stored rows of those keys.
 
     ``emit="now"`` stores laps at once and corrects them later.  ``emit="watermark"``
     holds a lap until both input watermarks (greatest lap and position event time minus
     five seconds) have passed its start; laps released by an advancing watermark are
-    stored in the batch that moves it."""
+    stored in the batch that moves it.  With ``limit_texts`` laps whose driver texts exceed
+    the column limits of a database go to the rejects only."""
     batch = batch.persist()
     try:
         for table in ("lap_feed", "position_feed", "driver_feed"):
@@ -277,8 +282,8 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
         stats = pos_ops.block_stats(positions, block_rows)
         result = lap_ops.driver_laps(laps, pos_ops.keyed_positions(positions), drivers,
                                      block_rows, stats)
-        good = result.where(lap_ops.fits_store(result)).select(
-            *schemas.DRIVER_LAP_COLUMNS, "first_seq")
+        good = result.where(lap_ops.fits_store(result)) if limit_texts else result
+        good = good.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq")
         if emit == "watermark":
             good = good.where(F.lit(watermark).isNotNull()
                               & (F.col("date_start") <= F.lit(watermark)))
@@ -298,36 +303,42 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
 
 def start_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      block_rows: int = B, audit: bool = False, emit: str = "now") -> StreamingQuery:
+                      block_rows: int = B, audit: bool = False, emit: str = "now",
+                      limit_texts: bool = False) -> StreamingQuery:
     stream = lap_input_stream(spark, landing_dir, max_files_per_trigger)
     return _start(stream, "driver_laps",
                   lambda df, bid: enrich_batch_stream(spark, out_dir, df, bid, block_rows, audit,
-                                                      emit),
+                                                      emit, limit_texts),
                   f"{out_dir}/checkpoints/driver_laps", available_now)
 
 
 def run_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
                     max_files_per_trigger: int | None = None, block_rows: int = B,
-                    audit: bool = False, emit: str = "now") -> DataFrame:
+                    audit: bool = False, emit: str = "now", limit_texts: bool = False) -> DataFrame:
     """Enrich laps continuously until the input is drained (see ``enrich_batch_stream``)."""
     start_driver_laps(spark, landing_dir, out_dir, max_files_per_trigger, True,
-                      block_rows, audit, emit).awaitTermination()
+                      block_rows, audit, emit, limit_texts).awaitTermination()
     return LapStore(spark, f"{out_dir}/driver_laps").table()
 
 
+def await_together(*queries: StreamingQuery) -> None:
+    """Wait until all queries end; when one fails, stop the others at once and raise its error."""
+    try:
+        while any([not q.awaitTermination(1) for q in queries]):
+            pass
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise
+
+
 def run_enrich_and_append(spark: SparkSession, landing_dir: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Both sinks from one job: enriched laps upserted and race control appended, one
     checkpoint per sink; the job stops when any sink fails."""
-    laps_q = start_driver_laps(spark, landing_dir, out_dir, max_files_per_trigger)
+    laps_q = start_driver_laps(spark, landing_dir, out_dir, max_files_per_trigger, limit_texts=True)
     ctl_q = start_append_control(spark, landing_dir, out_dir, max_files_per_trigger)
-    for q in (laps_q, ctl_q):
-        try:
-            q.awaitTermination()
-        except Exception:
-            laps_q.stop()
-            ctl_q.stop()
-            raise
+    await_together(laps_q, ctl_q)
     return LapStore(spark, f"{out_dir}/driver_laps").table()
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.tables import stored
+
 PREFIX_CHARS = 256
 FILTER_BUCKETS = 1 << 18
 
@@ -45,8 +47,9 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hashed = sized.withColumn("_bucket", bucket).join(F.broadcast(surviving), "_bucket", "left") \
         .withColumn("_hash", F.when(F.col("_survives"), F.sha2("_text", 256))) \
         .select("_id", "_length", "_hash", *extra)
-    groups = hashed.where(F.col("_hash").isNotNull()).groupBy("_length", "_hash").agg(
-        F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    # Written first: a join of two plain tables can split the rows of a large group.
+    groups = stored(hashed.where(F.col("_hash").isNotNull()).groupBy("_length", "_hash").agg(
+        F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "groups")
     return hashed.join(groups, ["_length", "_hash"], "left").select(
         F.col("_id").alias(key),
         F.coalesce("keep_id", "_id").alias("keep_id"),

@@ -257,7 +257,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     rarity = word_rarity(texts)
     every = stored(signatures(texts, rarity), "signatures")
-    same_words = every.groupBy("words").agg(F.min("id").alias("first_id"))
+    same_words = stored(every.groupBy("words").agg(F.min("id").alias("first_id")), "same-words")
     signed = stored(every.join(same_words, "words").where("id = first_id")
                     .select("id", "samples").dropDuplicates(["id"]), "representatives")
     links = verified(candidate_pairs(signed), texts, rarity, least)

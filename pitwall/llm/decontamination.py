@@ -81,11 +81,11 @@ class ItemFinder:
             for n, piece_end in uses:
                 begin = last + 1 - piece_end
                 item_id, item, budget, runs = self.items[n]
-                # Hits a few characters apart fall in one widened window.
-                if n in tried and begin <= tried[n]:
+                # Hits that place the item up to ``budget`` later fall in the same widened window.
+                if n in tried and tried[n] <= begin <= tried[n] + budget:
                     continue
-                tried[n] = begin + budget
-                low, high = max(0, begin - budget), begin + 2 * budget + len(item)
+                tried[n] = begin
+                low, high = max(0, begin - budget), begin + 3 * budget + len(item)
                 window = text[low:high]
                 if len(runs.intersection([window[i:i + 3] for i in range(len(window) - 2)])) < len(runs) - 3 * budget:
                     continue

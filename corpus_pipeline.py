@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import decontamination, exact_dedup, language_id, near_duplicates, sequence_packing
-from pitwall.llm.tables import read_columns, stored
+from pitwall.llm.tables import find_library, read_columns, stored
 from pitwall.llm.tokens import vocabulary
 
 # Texts in no learned language score near an even split between languages.
@@ -56,6 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
+    find_library(spark)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -14,15 +14,12 @@ from pitwall.llm import decontamination, exact_dedup, language_id, near_duplicat
 from pitwall.llm.tables import find_library, read_columns, stored
 from pitwall.llm.tokens import vocabulary
 
-# Texts in no learned language score near an even split between languages.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a learned language."""
+    """Documents with a language.  Short texts that fit several languages stay."""
     model = language_id.train_on_fold(docs)
     found = language_id.predicted(model, docs["text"])
-    return docs.where((found["lang"] != language_id.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    return docs.where(found["lang"] != language_id.UNKNOWN)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import scan
@@ -37,8 +39,7 @@ def block_stats(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK_ROWS)
 def latest_position(positions: DataFrame) -> DataFrame:
     """The newest message per (session, driver): latest date, then highest seq.
 
-    A hash aggregate with map-side partial aggregation, so a hot driver costs one
-    row per map task in the shuffle.
+    Aggregated partially before the shuffle, so a hot driver costs one row per map task.
     """
     row = F.struct("seq", "date", "position")
     return keyed_positions(positions).groupBy(*KEY).agg(
@@ -46,6 +47,29 @@ def latest_position(positions: DataFrame) -> DataFrame:
     ).select(*KEY, "_r.seq", "_r.date", "_r.position")
 
 
+def position_at_time(positions: DataFrame, session: int | None = None,
+                     instant: datetime | None = None) -> DataFrame:
+    """The running order of ``session`` (default: each session) at ``instant`` (default: halfway
+    between the session's first and last message, to the millisecond).
+
+    Each driver counts with the latest message up to then.  ``place`` follows the position, nulls
+    last; equal positions go by later date, then by lower driver number."""
+    known = keyed_positions(positions)
+    if session is not None:
+        known = known.where(F.col("session_key") == session)
+    if instant is not None:
+        timed = known.withColumn("instant", F.lit(instant))
+    else:
+        half = F.floor((F.unix_micros(F.min("date")) + F.unix_micros(F.max("date"))) / 2000)
+        timed = known.join(known.groupBy("session_key").agg(F.timestamp_millis(half).alias("instant")), "session_key")
+    latest = timed.where(F.col("date") <= F.col("instant")).groupBy("session_key", "instant", "driver_number").agg(
+        F.max_by(F.struct("seq", "date", "position"), F.struct("date", "seq")).alias("_r"))
+    order = Window.partitionBy("session_key").orderBy(
+        F.col("_r.position").asc_nulls_last(), F.col("_r.date").desc(), "driver_number")
+    return latest.select("session_key", "instant", F.row_number().over(order).alias("place"), "driver_number",
+                         "_r.seq", "_r.date", "_r.position")
+
+
 def newest_on_arrival(positions: DataFrame, block_rows: int = scan.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Flag messages that were the newest of their key when they arrived.
 

@@ -43,6 +43,12 @@ def latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos_ops.latest_position(pos).select(*schemas.KEY, "seq", "date", "position")
 
 
+def position_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running order of every session at its midpoint."""
+    config.apply_settings(spark)
+    return pos_ops.position_at_time(read_feed(spark, tables_dir, "position_feed", dedupe=False))
+
+
 def position_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version history as-of lookups read: one row per driver, session and timestamp."""
     config.apply_settings(spark)

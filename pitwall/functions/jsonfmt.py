@@ -67,8 +67,12 @@ def coerce_string(x: Column) -> Column:
     return F.when(_kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def coerce(x: Column, data_type: T.DataType) -> Column:
-    """A VARIANT coerced to a declared feed type (times: ISO text to a UTC instant)."""
+def coerce(x: Column, data_type: T.DataType, strict: bool = False) -> Column:
+    """A VARIANT coerced to a declared feed type (times: ISO text to a UTC instant).
+
+    With ``strict`` only JSON integers count as integers, not ``5.0`` or ``"5"``."""
+    if strict and isinstance(data_type, T.IntegralType):
+        return F.when(_kind(x) == "BIGINT", F.try_variant_get(x, "$", data_type.simpleString()))
     if isinstance(data_type, T.IntegerType):
         return coerce_int(x, "int")
     if isinstance(data_type, T.LongType):
@@ -80,6 +84,6 @@ def coerce(x: Column, data_type: T.DataType) -> Column:
     return coerce_string(x)
 
 
-def typed_field(v: Column, name: str, data_type: T.DataType) -> Column:
+def typed_field(v: Column, name: str, data_type: T.DataType, strict: bool = False) -> Column:
     """Field ``name`` of a JSON object VARIANT, coerced to ``data_type``; null when absent."""
-    return coerce(_field(v, name), data_type)
+    return coerce(_field(v, name), data_type, strict)

@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["position_feed", "lap_feed", "driver_feed", "control_feed", "feed_polls", "topic_log",
-          "stored_laps", "stored_control"]
+          "stored_laps", "stored_control", "session_polls"]
 
 
 def data_dir(scale: str) -> str:

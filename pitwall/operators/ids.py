@@ -29,3 +29,11 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     """Highest id of a table (0 when empty): one scalar reaches the driver."""
     value = df.agg(F.max(column)).first()[0]
     return int(value) if value is not None else 0
+
+
+def lower_quantile(df: DataFrame, column: str, part: int, parts: int) -> int | None:
+    """The smallest value of a unique ``column`` that at least ``part / parts`` of the rows do not
+    exceed.  Ranks come from blocks, so no task sees all values."""
+    rank = max(1, -(-df.count() * part // parts))
+    row = consecutive_ids(df.select(column), column, 0, "_rank").where(F.col("_rank") == rank).first()
+    return row[column] if row else None

@@ -11,7 +11,8 @@ A streaming job instead replaces every row of the (session, driver) keys it
 touched (``replace_keys``): a lap that no longer qualifies is kept as a dead row
 (``live`` false) rather than deleted, so emptied partitions need no file removal
 and a key that comes back keeps its id.  ``first_null`` records whether a key was
-first stored without driver details.
+first stored without driver details.  ``version`` is the number of the write that last changed
+the row, so readers can follow corrections and withdrawals.
 
 ``ControlStore`` appends race-control messages with ids; a message already
 stored (by seq) is skipped, so a replayed batch adds nothing.
@@ -40,7 +41,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 LAP_STORE = T.StructType(schemas.STORED_LAPS.fields + [
     T.StructField("first_seq", T.LongType()), T.StructField("live", T.BooleanType()),
-    T.StructField("first_null", T.BooleanType())])
+    T.StructField("first_null", T.BooleanType()), T.StructField("version", T.LongType())])
 DRIVER_TEXTS = ["name_acronym", "team_name", "team_colour"]
 
 
@@ -72,7 +73,8 @@ class LapStore:
     def seed(self, stored: DataFrame) -> None:
         """Create the store from an existing stored-laps table (ids kept)."""
         stored.select(*schemas.STORED_LAP_COLUMNS, F.lit(None).cast("long").alias("first_seq"),
-                      F.lit(True).alias("live"), _no_driver().alias("first_null")) \
+                      F.lit(True).alias("live"), _no_driver().alias("first_null"),
+                      F.lit(1).cast("long").alias("version")) \
             .write.mode("overwrite").partitionBy("session_key").parquet(self.path)
 
     def merge(self, new: DataFrame) -> DataFrame:
@@ -82,26 +84,29 @@ class LapStore:
         # The sessions a batch touches are few; a literal list prunes the store's partitions.
         sessions = [r[0] for r in new.select("session_key").distinct().collect()]
         old = stored.where(F.col("session_key").isin(sessions))
-        top = id_ops.max_id(stored)
+        return self._merged(new, old, stored, F.coalesce(F.col("_o_live"), F.lit(True)))
+
+    def _merged(self, new: DataFrame, old: DataFrame, stored: DataFrame, live_without_new: F.Column) -> DataFrame:
+        """``old`` rows with the values of ``new``.  Stored keys keep their id; new keys are numbered
+        on from the store's highest id in first-seq order.  Rows that change take a new version."""
+        top = stored.agg(F.max("id").alias("id"), F.max("version").alias("version")).first()
         n = new.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq", F.lit(True).alias("_new"))
         o = old.select(*[F.col(c).alias(f"_o_{c}") for c in LAP_STORE.fieldNames()])
-        cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in schemas.LAP_KEY]
-        on = cond[0] & cond[1] & cond[2]
-        joined = n.join(o, on, "full_outer")
+        on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in schemas.LAP_KEY])
         is_new = F.col("_new").isNotNull()
-        cols = {}
-        for c in schemas.DRIVER_LAP_COLUMNS + ["first_seq"]:
-            cols[c] = F.when(is_new, F.col(c)).otherwise(F.col(f"_o_{c}"))
-        cols["live"] = F.when(is_new, F.lit(True)).otherwise(F.col("_o_live"))
-        cols["first_null"] = F.col("_o_first_null")
-        merged = joined.select(F.col("_o_id").alias("old_id"), *[v.alias(k) for k, v in cols.items()])
-        return self._with_ids(merged, top)
-
-    def _with_ids(self, merged: DataFrame, top: int) -> DataFrame:
-        """Keep stored ids; number new keys after ``top`` in first-seq order."""
+        live = F.when(is_new, F.lit(True)).otherwise(live_without_new)
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in schemas.DRIVER_LAP_COLUMNS])
+        unchanged = (~is_new | same) & live.eqNullSafe(F.coalesce(F.col("_o_live"), F.lit(True)))
+        merged = n.join(o, on, "full_outer").select(
+            F.col("_o_id").alias("old_id"),
+            *[F.when(is_new, F.col(c)).otherwise(F.col(f"_o_{c}")).alias(c)
+              for c in [*schemas.DRIVER_LAP_COLUMNS, "first_seq"]],
+            live.alias("live"), F.col("_o_first_null").alias("first_null"),
+            F.when(F.col("_o_id").isNotNull() & unchanged, F.col("_o_version"))
+            .otherwise(F.lit((top.version or 0) + 1)).cast("long").alias("version"))
         fresh = merged.where(F.col("old_id").isNull()).withColumn("first_null", _no_driver())
         keep = merged.where(F.col("old_id").isNotNull()).withColumn("id", F.col("old_id"))
-        fresh = id_ops.consecutive_ids(fresh, "first_seq", top, "id", self.block_rows)
+        fresh = id_ops.consecutive_ids(fresh, "first_seq", top.id or 0, "id", self.block_rows)
         return keep.unionByName(fresh).select(*LAP_STORE.fieldNames())
 
     def replace_keys(self, new: DataFrame, touched: DataFrame, batch_id: int | None = None) -> None:
@@ -112,24 +117,16 @@ class LapStore:
         if not sessions:
             return
         stored = self.read()
-        top = id_ops.max_id(stored)
         old = stored.where(F.col("session_key").isin(sessions))
         untouched = old.join(touched, schemas.KEY, "left_anti")
         old_touched = old.join(touched, schemas.KEY, "left_semi")
-        n = new.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq", F.lit(True).alias("_new"))
-        o = old_touched.select(*[F.col(c).alias(f"_o_{c}") for c in LAP_STORE.fieldNames()])
-        on = reduce(lambda a, b: a & b,
-                    [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in schemas.LAP_KEY])
-        joined = n.join(o, on, "full_outer")
-        is_new = F.col("_new").isNotNull()
-        cols = {c: F.when(is_new, F.col(c)).otherwise(F.col(f"_o_{c}"))
-                for c in schemas.DRIVER_LAP_COLUMNS + ["first_seq"]}
-        cols["live"] = is_new
-        cols["first_null"] = F.col("_o_first_null")
-        merged = joined.select(F.col("_o_id").alias("old_id"), *[v.alias(k) for k, v in cols.items()])
-        result = self._with_ids(merged, top).unionByName(untouched.select(*LAP_STORE.fieldNames()))
+        result = self._merged(new, old_touched, stored, F.lit(False)).unionByName(untouched)
         self._replace_sessions(result)
 
+    def changes(self, session_key: int, version: int) -> DataFrame:
+        """Rows of one session that changed after ``version``, dead ones included."""
+        return self.read().where((F.col("session_key") == session_key) & (F.col("version") > version))
+
     def _replace_sessions(self, rows: DataFrame) -> None:
         stage = f"{self.staging}/{uuid.uuid4().hex}"
         rows.write.mode("overwrite").partitionBy("session_key").parquet(stage)

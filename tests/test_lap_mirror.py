@@ -1,0 +1,35 @@
+"""Served laps follow corrections and withdrawals.  The laps are made up for the tests."""
+
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from pitwall import config, schemas
+from pitwall.sinks.serving import LapMirror
+from pitwall.sinks.store import LapStore
+
+
+def laps(spark, *places):
+    """One lap of driver 4 for each (lap number, position)."""
+    rows = [(n, 1, datetime(2025, 6, 1, 12, n), 4, 90.0, n, 300, p, "ABC", None, None) for n, p in places]
+    return spark.createDataFrame(rows, schemas.STORED_LAPS).withColumnRenamed("id", "first_seq")
+
+
+def test_corrected_and_withdrawn_laps_reach_the_served_table(spark):
+    root = config.run_dir(spark, "test-mirror")
+    store, mirror = LapStore(spark, f"{root}/store"), LapMirror(spark, f"{root}/serving", 1)
+    touched = spark.createDataFrame([(1, 4)], "session_key long, driver_number int")
+
+    def served():
+        return {r.lap_number: (r.id, r.position) for r in mirror.read().collect()}
+
+    store.replace_keys(laps(spark, (1, 3), (2, 3), (3, 3)), touched)
+    assert mirror.sync(store) == 3
+    ids = {n: i for n, (i, _) in served().items()}
+    for moved in (3, 0):                       # a repeated round moves nothing
+        store.replace_keys(laps(spark, (1, 3), (2, 5), (4, 2)), touched)
+        assert mirror.sync(store) == moved
+        assert served() == {1: (ids[1], 3), 2: (ids[2], 5), 4: (4, 2)}
+    store.replace_keys(laps(spark, (1, 3), (2, 5), (3, 3), (4, 2)), touched)
+    assert mirror.sync(store) == 1
+    assert served()[3] == (ids[3], 3)

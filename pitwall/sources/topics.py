@@ -9,7 +9,9 @@ objects are kept apart as unreadable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,14 +93,39 @@ def changelog_state(log: DataFrame) -> DataFrame:
                        typed_field(F.col("_m._v"), "position", T.IntegerType()).alias("position"))
 
 
-def kafka_topic_stream(spark, kafka_options: dict, topic: str, starting_offsets: str = "earliest"):
-    """A broker topic as a typed stream: the same decoding as for dumps, reading from the
-    earliest offset by default (needs Spark's Kafka connector on the classpath).  Each
-    (partition, offset) arrives once from Kafka, so no de-duplication is needed; unreadable
-    values give no row."""
-    raw = (spark.readStream.format("kafka").options(**kafka_options)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    log = raw.selectExpr("topic", "partition", "offset", "CAST(key AS STRING) AS msg_key",
-                         "CAST(value AS STRING) AS value", "timestamp AS ingested_at")
-    parsed = with_parsed(log).where(F.col("_v").isNotNull())
-    return parsed.select(F.col("offset").alias("seq"), *decode_fields(parsed, TOPIC_FIELDS[topic]))
+LOG = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("msg_key", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("ingested_at", T.TimestampType())])
+
+
+@dataclass(frozen=True)
+class TopicSource:
+    """Broker messages as the input of streaming jobs, from the earliest offset on.
+
+    ``path`` holds landed messages as Parquet files.  With ``kafka_options`` live topics are read
+    instead, which needs Spark's Kafka connector on the classpath.  ``partitions`` is at least the
+    number of partitions of any topic: messages are ordered by offset, then by partition."""
+
+    path: str | None = None
+    kafka_options: dict | None = None
+    partitions: int = 64
+
+    def messages(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+        if self.kafka_options:
+            raw = spark.readStream.format("kafka").options(**self.kafka_options) \
+                .option("subscribe", ",".join(TOPIC_FIELDS)).option("startingOffsets", "earliest").load()
+            return raw.selectExpr("topic", "partition", "offset", "CAST(key AS STRING) AS msg_key",
+                                  "CAST(value AS STRING) AS value", "timestamp AS ingested_at")
+        reader = spark.readStream.schema(LOG)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(self.path)
+
+    def feed(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The readable messages of one topic as typed rows; copies of a message share their ``seq``."""
+        parsed = with_parsed(self.messages(spark, max_files_per_trigger).where(F.col("topic") == topic))
+        seq = F.when(F.col("partition") < self.partitions, F.col("offset") * self.partitions + F.col("partition")) \
+            .otherwise(F.raise_error(F.lit(f"more than {self.partitions} partitions")))
+        return parsed.where(F.col("_v").isNotNull()).select(
+            seq.cast("long").alias("seq"), *decode_fields(parsed, TOPIC_FIELDS[topic]))

@@ -26,17 +26,22 @@ from pitwall.operators import positions as pos_ops
 from pitwall.operators import scan
 from pitwall.sinks.serving import ServingSync
 from pitwall.sinks.store import ControlStore, LapStore, _exists
+from pitwall.sources.topics import TopicSource, unreadable
 
 B = scan.DEFAULT_BLOCK_ROWS
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, table: str,
+def feed_stream(spark: SparkSession, source: str | TopicSource, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A typed feed as a stream of the Parquet files landed in ``landing_dir/table``."""
-    reader = spark.readStream.schema(schemas.FEED_SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(f"{landing_dir.rstrip('/')}/{table}")
+    """A typed feed as a stream: of the Parquet files landed in ``source/table``, or of the
+    messages of its broker topic."""
+    if isinstance(source, TopicSource):
+        df = source.feed(spark, schemas.FEED_TOPICS[schemas.TABLE_FEEDS[table]], max_files_per_trigger)
+    else:
+        reader = spark.readStream.schema(schemas.FEED_SCHEMAS[table])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        df = reader.parquet(f"{source.rstrip('/')}/{table}")
     if table in schemas.EVENT_TIME:
         df = df.withWatermark(schemas.EVENT_TIME[table], schemas.WATERMARK_DELAY)
     return df
@@ -98,7 +103,7 @@ def merge_latest(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
         .partitionBy("session_key").parquet(path)
 
 
-def start_latest_position(spark: SparkSession, landing_dir: str, out_dir: str,
+def start_latest_position(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     stream = feed_stream(spark, landing_dir, "position_feed", max_files_per_trigger)
@@ -107,7 +112,7 @@ def start_latest_position(spark: SparkSession, landing_dir: str, out_dir: str,
                   f"{out_dir}/checkpoints/latest_position", available_now)
 
 
-def run_latest_position(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_latest_position(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     start_latest_position(spark, landing_dir, out_dir, max_files_per_trigger).awaitTermination()
     return _read_batches(spark, _latest_path(out_dir), LATEST).select(
@@ -125,7 +130,7 @@ def append_control_batch(spark: SparkSession, out_dir: str, batch: DataFrame, ba
         _batch_folder(f"{out_dir}/race_control_rejects", batch_id))
 
 
-def start_append_control(spark: SparkSession, landing_dir: str, out_dir: str,
+def start_append_control(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     stream = feed_stream(spark, landing_dir, "control_feed", max_files_per_trigger)
@@ -134,7 +139,7 @@ def start_append_control(spark: SparkSession, landing_dir: str, out_dir: str,
                   f"{out_dir}/checkpoints/race_control", available_now)
 
 
-def run_append_control(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_append_control(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     start_append_control(spark, landing_dir, out_dir, max_files_per_trigger).awaitTermination()
     return ControlStore(spark, f"{out_dir}/race_control").read()
@@ -168,7 +173,7 @@ def publish_batch(spark: SparkSession, out_dir: str, table: str, batch: DataFram
     spark.read.parquet(stage).write.mode("append").parquet(path)
 
 
-def run_topic_sink(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_topic_sink(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Publish the four typed feeds as JSON topic messages, each (topic, seq) once."""
     queries = []
@@ -196,7 +201,7 @@ def _tagged(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def lap_input_stream(spark: SparkSession, landing_dir: str,
+def lap_input_stream(spark: SparkSession, landing_dir: str | TopicSource,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Laps, positions and drivers as one tagged stream (one writer owns the output)."""
     parts = [_tagged(feed_stream(spark, landing_dir, t, max_files_per_trigger), t)
@@ -301,7 +306,7 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
             touched.unpersist()
 
 
-def start_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
+def start_driver_laps(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       block_rows: int = B, audit: bool = False, emit: str = "now",
                       limit_texts: bool = False) -> StreamingQuery:
@@ -312,7 +317,7 @@ def start_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
                   f"{out_dir}/checkpoints/driver_laps", available_now)
 
 
-def run_driver_laps(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_driver_laps(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                     max_files_per_trigger: int | None = None, block_rows: int = B,
                     audit: bool = False, emit: str = "now", limit_texts: bool = False) -> DataFrame:
     """Enrich laps continuously until the input is drained (see ``enrich_batch_stream``)."""
@@ -332,7 +337,7 @@ def await_together(*queries: StreamingQuery) -> None:
         raise
 
 
-def run_enrich_and_append(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_enrich_and_append(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Both sinks from one job: enriched laps upserted and race control appended, one
     checkpoint per sink; the job stops when any sink fails."""
@@ -342,6 +347,23 @@ def run_enrich_and_append(spark: SparkSession, landing_dir: str, out_dir: str,
     return LapStore(spark, f"{out_dir}/driver_laps").table()
 
 
+def run_topics_to_store(spark: SparkSession, source: TopicSource, out_dir: str,
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """From raw broker messages to both stores, with unreadable messages kept apart.
+
+    Drains what is there, or with ``available_now=False`` runs until stopped.  When one sink fails
+    all stop.  Batch sizes and restarts do not change the stored values."""
+    def keep_unreadable(batch: DataFrame, batch_id: int) -> None:
+        unreadable(batch).write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/unreadable", batch_id))
+
+    await_together(
+        start_driver_laps(spark, source, out_dir, max_files_per_trigger, available_now, limit_texts=True),
+        start_append_control(spark, source, out_dir, max_files_per_trigger, available_now),
+        _start(source.messages(spark, max_files_per_trigger), "unreadable", keep_unreadable,
+               f"{out_dir}/checkpoints/unreadable", available_now))
+    return LapStore(spark, f"{out_dir}/driver_laps").table()
+
+
 # --- lap pace windows --------------------------------------------------------------
 
 PACE_PARTIALS = "session_key long, window_start timestamp, window_end timestamp, laps long, " \
@@ -379,7 +401,7 @@ def pace_windows(spark: SparkSession, out_dir: str) -> DataFrame:
         (F.sum("total") / F.sum("timed")).alias("mean_s"))
 
 
-def run_lap_pace_windows(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_lap_pace_windows(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     stream = feed_stream(spark, landing_dir, "lap_feed", max_files_per_trigger)
     _start(stream, "lap_pace_windows", lambda df, bid: pace_batch(spark, out_dir, df, bid),

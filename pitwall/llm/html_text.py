@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.page_samples import labelled_pages
 
-# Comments, elements whose content is not text, and tags.  An unclosed one runs to the end.
+# Comments, self-closed drawings, elements whose content is not text, and tags.  An unclosed one
+# runs to the end.  Of the elements without text only svg can close itself.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?>[^>"']+|"[^"]*"|'[^']*'|["'])*+(?<=/)>"""
+    r"|<(script|style|noscript|template|title|svg|iframe|object)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*+)>|<[!?][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LABEL = re.compile(r'data-label="(\w+)"')

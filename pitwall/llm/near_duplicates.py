@@ -9,11 +9,12 @@ are near duplicates when the weighted Jaccard similarity of their shingles is 0.
    draw the same sample with a probability equal to their similarity.
 3. Samples are banded by fours.  Small buckets compare all members.  Members of a large bucket
    compare with one leader, so a large group of near copies costs one comparison each.
-   Members unlike their leader go on to smaller buckets that also share a second band,
-   then a third, until no bucket is large.
 4. Each candidate pair is verified on the texts, and links become classes.
+5. Members of a large bucket outside its largest class compare with the whole bucket, text by text.
+   So any two near duplicates that share a bucket end in one class.
 
-No step gathers a group in one task, and the number of pairs stays in proportion to the rows.
+No step gathers a group in one task.  The work is in proportion to the rows, but for step 5: a
+bucket costs its size times the number of its members outside the largest class.
 
 Document frequencies are counted over the whole corpus in a table of fixed size, by hash of
 the word; a collision changes a weight slightly and both sides of a comparison alike.
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -42,6 +44,8 @@ SIMILARITY = 0.8
 SAMPLES, BAND = 56, 4
 SMALL_BUCKET = 16
 WORD_BUCKETS = 1 << 18
+# Characters of text on either side of one comparison of blocks.
+BLOCK_CHARS = 1 << 20
 # A pair of similarity 0.8 agrees on fewer samples than this about once in 20,000.
 LEAST_AGREEING = 33
 SEED = 20_240_501
@@ -195,34 +199,95 @@ def agreeing(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids whose signatures say that they may be near duplicates."""
-    members = signed.select("id", F.posexplode(band_keys(F.col("samples"))).alias("band", "bucket"))
-    found = []
-    while True:
-        # The leader is random by bucket: a member meets another leader in each of its bands.
-        sized = stored(members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("bucket", "id")).alias("leader"))
-            .where("n > 1"), "buckets")
-        in_small = members.join(sized.where(F.col("n") <= SMALL_BUCKET), "bucket") \
-            .groupBy("bucket").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-        pairs = in_small.select(F.explode(F.flatten(F.transform("ids", lambda a, i: F.transform(
-            F.slice("ids", i + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p")) \
-            .select("p.a", "p.b")
-        found.append(stored(alike(pairs.distinct(), signed).where("alike").select("a", "b"), "pairs"))
-        large = stored(members.join(sized.where(F.col("n") > SMALL_BUCKET), "bucket")
-                       .select("id", "bucket", "band", "leader"), "large-buckets")
-        if large.isEmpty():
-            return functools.reduce(DataFrame.unionByName, found).distinct()
-        led = stored(alike(large.where("id != leader").select(
-            F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), signed), "led")
-        found.append(led.where("alike").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        # Members unlike their leader stay in play where they also share one of the later bands.
-        unlike = led.where("not alike").select(F.col("a").alias("leader"), F.col("b").alias("id"))
-        members = large.join(unlike, ["id", "leader"]).select("id", "bucket", "band").join(signed, "id") \
-            .select("id", "bucket", "band", F.posexplode(band_keys(F.col("samples"))).alias("next", "key")) \
-            .where("next > band") \
-            .select("id", F.col("next").alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
+def near_links(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float = SIMILARITY) -> DataFrame:
+    """Links ``a``, ``b`` between near duplicates that join each class, if not every pair of it."""
+    members = signed.select("id", F.explode(band_keys(F.col("samples"))).alias("bucket"))
+    # The leader is random by bucket: a member meets another leader in each of its bands.
+    sized = stored(members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("bucket", "id")).alias("leader"))
+        .where("n > 1"), "buckets")
+    in_small = members.join(sized.where(F.col("n") <= SMALL_BUCKET), "bucket") \
+        .groupBy("bucket").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    pairs = in_small.select(F.explode(F.flatten(F.transform("ids", lambda a, i: F.transform(
+        F.slice("ids", i + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p")) \
+        .select("p.a", "p.b")
+    large = stored(members.join(sized.where(F.col("n") > SMALL_BUCKET), "bucket")
+                   .select("id", "bucket", "leader"), "large-buckets")
+    led = large.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    candidates = stored(alike(pairs.unionByName(led).distinct(), signed).where("alike").select("a", "b"), "pairs")
+    links = stored(verified(candidates, texts, rarity, least).select("a", "b"), "near-links")
+    if large.isEmpty():
+        return links
+    return links.unionByName(left_over_links(large.select("id", "bucket"), links, texts, rarity, least))
+
+
+def left_over_links(large: DataFrame, links: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """Links that ``links`` lacks between members of a bucket.  Two members of the bucket's largest
+    class need none, so each of the others compares with the whole bucket, in blocks of texts."""
+    rooted = large.join(connect(links).withColumnRenamed("node", "id"), "id", "left") \
+        .select("id", "bucket", F.coalesce("root", "id").alias("root"))
+    largest = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes")) \
+        .where("classes > 1")
+    open_members = stored(rooted.join(largest, "bucket").select("id", "bucket", "root", (F.col("root") != F.col("largest")).alias("left_over")),
+                          "open-buckets")
+    held = stored(texts.join(open_members.select("id").distinct(), "id").dropDuplicates(["id"])
+                  .withColumn("chars", F.length("text").cast("long")), "open-texts")
+
+    def blocks(chars: Column) -> Column:
+        return F.ceil(F.sum(chars) / BLOCK_CHARS).cast("int")
+
+    sides = open_members.join(held.select("id", "chars"), "id").groupBy("bucket").agg(
+        blocks(F.when(F.col("left_over"), F.col("chars"))).alias("rows"), blocks(F.col("chars")).alias("columns"))
+    placed = open_members.join(sides, "bucket")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(count)), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    left = placed.where("left_over").select("id", "bucket", "root", "left_over", block("rows").alias("row"), every("columns").alias("column"))
+    whole = placed.select("id", "bucket", "root", F.lit(False).alias("left_over"), every("rows").alias("row"), block("columns").alias("column"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b = link_blocks(*(
+            (side["id"].to_numpy(), side["root"].to_numpy(),
+             [weighted_shingles(word_codes(t), rarity) for t in side["text"].to_pylist()])
+            for side in (table.filter(table["left_over"]), table.filter(pc.invert(table["left_over"])))), least)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return stored(left.unionByName(whole).join(held.select("id", "text"), "id")
+                  .groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long"), "left-over-links")
+
+
+def link_blocks(left: tuple, right: tuple, least: float) -> tuple[list[int], list[int]]:
+    """Links from ``left`` to ``right`` (ids, roots and weighted shingles) that join different
+    classes, one for each two classes that meet."""
+    (ids, roots, texts), (other_ids, other_roots, others) = left, right
+    if not texts or not others:
+        return [], []
+    roots, other_roots = roots.copy(), other_roots.copy()
+    known, place = np.unique(np.concatenate([codes for codes, _ in texts + others]), return_inverse=True)
+    ends = np.cumsum([len(codes) for codes, _ in texts + others])
+    own, shared = np.split(place[:ends[len(texts) - 1]], ends[:len(texts) - 1]), place[ends[len(texts) - 1]:]
+    weights = np.concatenate([w for _, w in others]).astype(np.float64)
+    starts = ends[len(texts) - 1:-1] - ends[len(texts) - 1]
+    totals = np.add.reduceat(weights, starts)
+    one = np.zeros(len(known))
+    a, b = [], []
+    for i, (_, w) in enumerate(texts):
+        one[own[i]] = w
+        both = np.add.reduceat(np.minimum(one[shared], weights), starts)
+        one[own[i]] = 0
+        near = np.flatnonzero((both >= least * (totals + w.sum(dtype=np.float64) - both)) & (other_roots != roots[i]))
+        met, first = np.unique(other_roots[near], return_index=True)
+        a += [int(ids[i])] * len(met)
+        b += other_ids[near[first]].tolist()
+        if len(met):
+            other_roots[np.isin(other_roots, met)] = roots[i]
+            roots[np.isin(roots, met)] = roots[i]
+    return a, b
 
 
 def alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -260,8 +325,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     same_words = stored(every.groupBy("words").agg(F.min("id").alias("first_id")), "same-words")
     signed = stored(every.join(same_words, "words").where("id = first_id")
                     .select("id", "samples").dropDuplicates(["id"]), "representatives")
-    links = verified(candidate_pairs(signed), texts, rarity, least)
-    roots = connect(links.select("a", "b"))
+    roots = connect(near_links(signed, texts, rarity, least))
     classes = every.select("id", "words").join(same_words, "words") \
         .join(roots.withColumnRenamed("node", "first_id"), "first_id", "left") \
         .groupBy("id").agg(F.min(F.coalesce("root", "first_id")).alias("class_id"))

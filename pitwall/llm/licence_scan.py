@@ -53,8 +53,9 @@ TEMPLATES = {
     "cc0": ("Released into the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright."),
     "proprietary": ("All rights reserved.", "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited."),
 }
-# Every template holds one of these stems; ordinary paragraphs rarely do.
-STEMS = r"(?i)licen[cs]|\bcc[ -]?(?:by|0)|redistribut|permission is|public domain|copyright|rights reserved|proprietary"
+# Every template holds one of these stems or names; ordinary paragraphs rarely do.
+STEMS = (r"(?i:licen[cs]|\bcc[ -]?(?:by|0)|redistribut|permission is|public domain|copyright|rights reserved|proprietary"
+         r"|\b(?:l?gpl|mpl|bsd|apache)\b)|\bMIT\b")
 WORD = r"[a-z0-9]+"
 BACKGROUND = 300
 CONFIRMED = 0.6

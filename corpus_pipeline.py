@@ -16,7 +16,8 @@ from pitwall.llm.tokens import vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language.  Short texts that fit several languages stay."""
+    """Documents with a language.  This removes only texts without a letter, or every text if no
+    document has a label; texts in a language that the model never learned stay."""
     model = language_id.train_on_fold(docs)
     found = language_id.predicted(model, docs["text"])
     return docs.where(found["lang"] != language_id.UNKNOWN)

@@ -10,6 +10,9 @@ Scoring is a join: the words of a paragraph meet the weight table, which is as s
 templates' vocabulary.  Paragraphs without a word that only templates use cannot be
 licence statements and leave before that join.
 
+A statement may be wrapped over several lines.  So each line is judged alone and together with the
+words that follow it in its paragraph, and a statement found more than once counts once.
+
 Defined results: null and empty texts have no licence; a paragraph repeated in a document is
 judged each time; repeated rows get the same answer; an empty table gives an empty result.
 """
@@ -22,7 +25,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -57,6 +60,9 @@ TEMPLATES = {
 STEMS = (r"(?i:licen[cs]|\bcc[ -]?(?:by|0)|redistribut|permission is|public domain|copyright|rights reserved|proprietary"
          r"|\b(?:l?gpl|mpl|bsd|apache)\b)|\bMIT\b")
 WORD = r"[a-z0-9]+"
+# Each line with as many words after it as the longest template has, up to a line without words.
+LONGEST = max(len(re.findall(WORD, t.lower())) for texts in TEMPLATES.values() for t in texts)
+PASSAGE = (r"(?:\A|(?<=\n))(?=([^\n]*+(?:[^\p{L}\p{N}\n]*+\n?+[^\p{L}\p{N}\n]*+[\p{L}\p{N}]++){0,%d}))" % LONGEST)
 BACKGROUND = 300
 CONFIRMED = 0.6
 
@@ -150,21 +156,38 @@ def find_licences(docs: DataFrame, model: Model, key: str = "doc_id", text: str
     weights = spark.createDataFrame(
         [(g, [by.get(f, 0.0) for f in families]) for g, by in sorted(model.weights.items()) if by],
         "gram string, weights array<double>")
-    lines = paragraphs(docs, key, text).where(F.col("body").rlike(STEMS)).withColumn(
-        "grams", paragraph_grams(F.col("body")))
+    lines = docs.select(key, F.posexplode(F.arrays_zip(
+        F.split(F.col(text), r"\n").alias("line"), F.regexp_extract_all(F.col(text), F.lit(PASSAGE), F.lit(1)).alias("passage")))
+        .alias("paragraph", "_found")).select(key, "paragraph", "_found.*").where(F.col("passage").rlike(STEMS))
+    last = F.col("paragraph") + F.length("passage") - F.length(F.replace(F.col("passage"), F.lit("\n")))
+    bodies = lines.select(key, "paragraph", last.alias("last"), F.explode(F.array(
+        F.struct(F.col("line").alias("body"), F.lit(True).alias("alone")),
+        F.struct(F.col("passage").alias("body"), F.lit(False).alias("alone")))).alias("_body")) \
+        .select(key, "paragraph", "last", "_body.*") \
+        .where(F.col("body").rlike(STEMS) & (F.col("alone") | (F.col("last") > F.col("paragraph")))) \
+        .withColumn("grams", paragraph_grams(F.col("body")))
     # Rows that repeat a document hold the same paragraph twice; the sums below take it once.
-    scored = lines.select(key, "paragraph", "body", F.explode("grams").alias("gram")).distinct() \
+    place = [key, "paragraph", "last", "alone", "body"]
+    scored = bodies.select(*place, F.explode("grams").alias("gram")).distinct() \
         .join(F.broadcast(weights), "gram") \
-        .groupBy(key, "paragraph", "body").agg(*[
+        .groupBy(*place).agg(*[
             F.sum(F.col("weights")[i]).alias(f"_{i}") for i in range(len(families))])
     scores = [(F.col(f"_{i}") + model.bias[f]) / model.temperature for i, f in enumerate(families)]
     top = F.greatest(*scores)
     best = F.array_max(F.array(*[F.struct(s.alias("score"), F.lit(f).alias("family")) for s, f in zip(scores, families)]))
-    judged = scored.select(key, "paragraph", paragraph_grams(F.col("body")).alias("grams"),
+    judged = scored.select(key, "paragraph", "last", "alone", paragraph_grams(F.col("body")).alias("grams"),
                            best["family"].alias("family"),
                            (1 / sum(F.exp(s - top) for s in scores)).alias("probability"))
-    return judged.withColumn("template_share", template_share(F.col("family"), F.col("grams"))) \
+    found = judged.withColumn("template_share", template_share(F.col("family"), F.col("grams"))) \
         .where((F.col("family") != UNKNOWN) & (F.col("template_share") >= CONFIRMED)).drop("grams")
+    # A wrapped statement counts where no other of its family begins in it or reaches into it.
+    order = Window.partitionBy(key, "family").orderBy("paragraph", "alone")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(F.col("alone"), F.col("paragraph"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    return found.withColumn("_before", before).withColumn("_after", after) \
+        .where(F.col("alone") | (F.coalesce(F.col("_before") < F.col("paragraph"), F.lit(True))
+                                 & F.coalesce(F.col("_after") > F.col("last"), F.lit(True)))) \
+        .drop("_before", "_after", "last", "alone")
 
 
 def template_share(family: Column, found: Column) -> Column:

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
 from pitwall.llm import (
-    decontamination, exact_dedup, html_text, language_id, licence_scan, secret_scan, sequence_packing, sharding, token_output)
+    decontamination, exact_dedup, html_text, language_id, licence_scan, secret_scan, sequence_packing, sharding, token_output,
+    url_filters)
 from pitwall.llm.near_duplicates import near_duplicate_classes
 from pitwall.llm.tables import read_columns, stored
 from pitwall.llm.tokens import vocabulary
 
 SHARDS = 40
 
+URL_RULES = """SELECT * FROM VALUES
+    ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)"""
+
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in one of 40 shards of nearly equal size, through a stored slot map."""
@@ -93,3 +98,9 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
     model = licence_scan.train(licence_scan.background_sample(docs, "doc_id", "text"))
     return licence_scan.document_licences(docs, model)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so."""
+    pages = read_columns(spark, tables_dir, "pages", "page_id", "url")
+    return url_filters.judge(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")

@@ -11,9 +11,6 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["position_feed", "lap_feed", "driver_feed", "control_feed", "feed_polls", "topic_log",
-          "stored_laps", "stored_control", "session_polls"]
-
 
 def data_dir(scale: str) -> str:
     base = os.environ["TEST_DATA_DIR"]
@@ -23,10 +20,8 @@ def data_dir(scale: str) -> str:
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = Path(tables_dir) / f"{t}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}{'/*.parquet' if path.is_dir() else ''}')")
     return con
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
 from pitwall.llm import (
-    decontamination, exact_dedup, html_text, language_id, licence_scan, secret_scan, sequence_packing, sharding, token_output,
-    url_filters)
+    decontamination, exact_dedup, html_text, language_id, licence_scan, phrases, secret_scan, sequence_packing, sharding,
+    token_output, url_filters)
 from pitwall.llm.near_duplicates import near_duplicate_classes
 from pitwall.llm.tables import read_columns, stored
 from pitwall.llm.tokens import vocabulary
@@ -104,3 +104,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and the rule that says so."""
     pages = read_columns(spark, tables_dir, "pages", "page_id", "url")
     return url_filters.judge(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two to four words that stand out in each language."""
+    return phrases.collocations(read_columns(spark, tables_dir, "documents", "text", "lang"))

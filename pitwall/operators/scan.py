@@ -10,8 +10,9 @@ gives the carry-in from the earlier blocks.  The carry joins back on
 
 Blocks follow a sequence number (``seq_blocks``: arrival order is unique per
 message, so a block holds at most ``block_rows`` messages) or an event time
-(``time_blocks``: keys with more than ``block_rows`` rows are cut at quantiles of their
-times, so blocks hold equal shares of the rows however the times spread).
+(``time_blocks``: each key's time is cut into slots of fixed length, and slots with more than
+``block_rows`` rows are cut again at running row counts, so the number of blocks grows with the key
+and no block holds more than ``block_rows`` rows besides those of its last instant).
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ BLOCK = "_block"
 # small enough that one block always fits one task.
 DEFAULT_BLOCK_ROWS = 1 << 20
 
-# Blocks of a key that has more rows than that.
-HOT_KEY_BLOCKS = 128
+# Length of a time slot, about 2.3 hours, and the highest number of blocks in one.
+SLOT_MS = 1 << 23
+SLOT_BLOCKS = 1 << 20
 
 
 def seq_blocks(df: DataFrame, seq_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -36,28 +38,38 @@ def seq_blocks(df: DataFrame, seq_col: str, block_rows: int = DEFAULT_BLOCK_ROWS
     return df.withColumn(BLOCK, F.floor(F.col(seq_col) / F.lit(block_rows)).cast("long"))
 
 
+def _slot(time: Column) -> Column:
+    return F.floor(F.unix_millis(time) / SLOT_MS)
+
+
 def time_stats(df: DataFrame, keys: Sequence[str], time_col: str,
                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """For each key with more than ``block_rows`` rows: the times that cut it into equal shares."""
-    timed = df.where(F.col(time_col).isNotNull()).select(*keys, F.unix_millis(F.col(time_col)).alias("_t"))
-    large = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_rows)
-    shares = [i / HOT_KEY_BLOCKS for i in range(1, HOT_KEY_BLOCKS)]
-    return timed.join(large.select(*keys), list(keys), "left_semi").groupBy(*keys).agg(
-        F.percentile_approx("_t", shares, 10 * HOT_KEY_BLOCKS).alias("_cuts"))
+    """The times that cut each slot of a key with more than ``block_rows`` rows into blocks; slots
+    with fewer rows, nearly all, have no row."""
+    slot = [*keys, "_slot"]
+    timed = df.where(F.col(time_col).isNotNull()).select(
+        *keys, _slot(F.col(time_col)).alias("_slot"), F.unix_millis(F.col(time_col)).alias("_t"))
+    dense = timed.groupBy(*slot).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_rows)
+    instants = timed.join(dense.select(*slot), slot, "left_semi").groupBy(*slot, "_t").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*slot).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / block_rows)
+    cuts = instants.withColumn("_part", part).where("_part > 0").groupBy(*slot, "_part").agg(F.min("_t").alias("_t"))
+    return cuts.groupBy(*slot).agg(F.collect_list("_t").alias("_cuts"))
 
 
 def time_blocks(df: DataFrame, keys: Sequence[str], time_col: str, stats: DataFrame,
                 descending: bool = False) -> DataFrame:
-    """Block id of each row: the number of its key's cuts before it.  With ``descending`` the ids
-    rise as time falls, for scans that walk time backwards.
+    """Block id of each row, rising with its time; rows without a time come first.  With ``descending``
+    the ids rise as time falls, for scans that walk time backwards.
 
     Rows are dealt by key and block, so that a window over both never finds a whole hot key in
     one task, whichever way the cuts were joined."""
     t = F.unix_millis(F.col(time_col))
-    before = F.size(F.filter("_cuts", lambda cut: (cut >= t) if descending else (cut < t)))
-    block = F.when(F.col("_cuts").isNotNull() & t.isNotNull(), before).otherwise(0)
-    return df.join(stats, list(keys), "left").withColumn(BLOCK, block.cast("long")) \
-        .drop("_cuts").repartition(*keys, BLOCK)
+    earlier_cuts = F.when(F.col("_cuts").isNotNull(), F.size(F.filter("_cuts", lambda cut: cut <= t))).otherwise(0)
+    block = F.col("_slot") * SLOT_BLOCKS + earlier_cuts
+    return df.withColumn("_slot", _slot(F.col(time_col))).join(stats, [*keys, "_slot"], "left").withColumn(
+        BLOCK, F.coalesce(-block if descending else block, F.lit(-(1 << 62))).cast("long")) \
+        .select(*df.columns, BLOCK).repartition(*keys, BLOCK)
 
 
 def _window(keys: Sequence[str], *more: str):

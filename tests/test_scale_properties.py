@@ -37,6 +37,16 @@ def test_a_stray_date_does_not_fill_a_block(spark):
     assert blocked.groupBy(*schemas.KEY, scan.BLOCK).count().agg(F.max("count")).first()[0] <= 2 * 100
 
 
+def test_blocks_grow_in_number_with_the_key(spark):
+    """A key with 1,000 times ``block_rows`` rows, half of them in one minute."""
+    times = spark.range(8_000).select(
+        F.lit(1).alias("k"), F.timestamp_millis(F.when(F.col("id") < 4000, F.col("id") * 15).otherwise(F.col("id") * 99_991)).alias("t"))
+    blocked = scan.time_blocks(times, ["k"], "t", scan.time_stats(times, ["k"], "t", 8))
+    sizes = blocked.groupBy(scan.BLOCK).agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("t")).orderBy(scan.BLOCK).collect()
+    assert max(r.n for r in sizes) <= 2 * 8 and sum(r.n for r in sizes) == 8_000
+    assert [r.t for r in sizes] == sorted(r.t for r in sizes)
+
+
 def test_windows_deal_a_hot_key_by_block_without_broadcast(spark):
     """Joining the cuts by a shuffle on the key alone must not carry over to the window."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

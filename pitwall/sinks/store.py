@@ -16,6 +16,9 @@ the row, so readers can follow corrections and withdrawals.
 
 ``ControlStore`` appends race-control messages with ids; a message already
 stored (by seq) is skipped, so a replayed batch adds nothing.
+
+Each store has a ``Header`` with the highest id and version given out, so a write reads the sessions
+that it touches and no others.  Staged copies are deleted once they are applied.
 """
 
 from __future__ import annotations
@@ -39,6 +42,54 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+# Up to this many sessions are named in a filter; beyond, a range and a join prune the store.
+NAMED_SESSIONS = 1000
+
+
+def of_sessions(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``stored`` in the sessions of ``keys``, read from their partitions only."""
+    sessions = keys.select("session_key").where("session_key IS NOT NULL").distinct()
+    named = [r[0] for r in sessions.limit(NAMED_SESSIONS + 1).collect()]
+    if len(named) <= NAMED_SESSIONS:
+        return stored.where(F.col("session_key").isin(named))
+    low, high = sessions.agg(F.min("session_key"), F.max("session_key")).first()
+    return stored.where(F.col("session_key").between(low, high)).join(sessions, "session_key", "left_semi")
+
+
+class Header:
+    """The highest id and version that a store has given out, in one small row.
+
+    It is saved before the rows that use them, so a write that fails half-way leaves a gap in the ids,
+    as a database sequence does, and never gives an id twice.  Two slots are written in turn, so
+    one is always whole."""
+
+    SCHEMA = "write long, id long, version long"
+
+    def __init__(self, spark: SparkSession, store_path: str):
+        self.spark, self.path = spark, f"{store_path}-header"
+
+    def read(self, stored: DataFrame) -> tuple[int, int, int]:
+        """(number of the last write, highest id, highest version).  Only a store that was filled
+        without a header is scanned."""
+        if _exists(self.spark, self.path):
+            last = self.spark.read.schema(self.SCHEMA).parquet(self.path).orderBy(F.desc("write")).first()
+            if last:
+                return last["write"], last["id"], last["version"]
+        version = F.max("version") if "version" in stored.columns else F.lit(0)
+        top = stored.agg(F.max("id"), version).first()
+        return 0, top[0] or 0, top[1] or 0
+
+    def save(self, write: int, top_id: int, version: int) -> None:
+        self.spark.createDataFrame([(write, top_id, version)], self.SCHEMA).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/slot={write % 2}")
+
+
 LAP_STORE = T.StructType(schemas.STORED_LAPS.fields + [
     T.StructField("first_seq", T.LongType()), T.StructField("live", T.BooleanType()),
     T.StructField("first_null", T.BooleanType()), T.StructField("version", T.LongType())])
@@ -60,6 +111,7 @@ class LapStore:
         self.path = path.rstrip("/")
         self.staging = (staging or self.path + "-staging").rstrip("/")
         self.block_rows = block_rows
+        self.header = Header(spark, self.path)
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
@@ -80,16 +132,12 @@ class LapStore:
     def merge(self, new: DataFrame) -> DataFrame:
         """Merged rows of the sessions ``new`` touches.  ``new`` holds the driver-lap columns and
         ``first_seq``, one row per lap key."""
-        stored = self.read()
-        # The sessions a batch touches are few; a literal list prunes the store's partitions.
-        sessions = [r[0] for r in new.select("session_key").distinct().collect()]
-        old = stored.where(F.col("session_key").isin(sessions))
-        return self._merged(new, old, stored, F.coalesce(F.col("_o_live"), F.lit(True)))
+        return self._merged(new, of_sessions(self.read(), new), F.coalesce(F.col("_o_live"), F.lit(True)))
 
-    def _merged(self, new: DataFrame, old: DataFrame, stored: DataFrame, live_without_new: F.Column) -> DataFrame:
+    def _merged(self, new: DataFrame, old: DataFrame, live_without_new: F.Column) -> DataFrame:
         """``old`` rows with the values of ``new``.  Stored keys keep their id; new keys are numbered
         on from the store's highest id in first-seq order.  Rows that change take a new version."""
-        top = stored.agg(F.max("id").alias("id"), F.max("version").alias("version")).first()
+        _, top_id, top_version = self.header.read(self.read())
         n = new.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq", F.lit(True).alias("_new"))
         o = old.select(*[F.col(c).alias(f"_o_{c}") for c in LAP_STORE.fieldNames()])
         on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in schemas.LAP_KEY])
@@ -103,25 +151,22 @@ class LapStore:
               for c in [*schemas.DRIVER_LAP_COLUMNS, "first_seq"]],
             live.alias("live"), F.col("_o_first_null").alias("first_null"),
             F.when(F.col("_o_id").isNotNull() & unchanged, F.col("_o_version"))
-            .otherwise(F.lit((top.version or 0) + 1)).cast("long").alias("version"))
+            .otherwise(F.lit(top_version + 1)).cast("long").alias("version"))
         fresh = merged.where(F.col("old_id").isNull()).withColumn("first_null", _no_driver())
         keep = merged.where(F.col("old_id").isNotNull()).withColumn("id", F.col("old_id"))
-        fresh = id_ops.consecutive_ids(fresh, "first_seq", top.id or 0, "id", self.block_rows)
+        fresh = id_ops.consecutive_ids(fresh, "first_seq", top_id, "id", self.block_rows)
         return keep.unionByName(fresh).select(*LAP_STORE.fieldNames())
 
-    def replace_keys(self, new: DataFrame, touched: DataFrame, batch_id: int | None = None) -> None:
-        """Make the stored rows of the ``touched`` (session, driver) keys equal ``new``: rows of
-        those keys missing from ``new`` turn dead, keys in ``new`` are live with their stored
+    def replace_keys(self, new: DataFrame, touched: DataFrame) -> None:
+        """Make the stored rows of the ``touched`` keys (sessions and drivers, or single laps) equal
+        ``new``: their rows missing from ``new`` turn dead, keys in ``new`` are live with their stored
         id (or a new one).  Other keys are untouched."""
-        sessions = [r[0] for r in touched.select("session_key").distinct().collect()]
-        if not sessions:
+        if touched.isEmpty():
             return
-        stored = self.read()
-        old = stored.where(F.col("session_key").isin(sessions))
-        untouched = old.join(touched, schemas.KEY, "left_anti")
-        old_touched = old.join(touched, schemas.KEY, "left_semi")
-        result = self._merged(new, old_touched, stored, F.lit(False)).unionByName(untouched)
-        self._replace_sessions(result)
+        old = of_sessions(self.read(), touched)
+        untouched = old.join(touched, touched.columns, "left_anti")
+        old_touched = old.join(touched, touched.columns, "left_semi")
+        self._replace_sessions(self._merged(new, old_touched, F.lit(False)).unionByName(untouched))
 
     def changes(self, session_key: int, version: int) -> DataFrame:
         """Rows of one session that changed after ``version``, dead ones included."""
@@ -129,10 +174,14 @@ class LapStore:
 
     def _replace_sessions(self, rows: DataFrame) -> None:
         stage = f"{self.staging}/{uuid.uuid4().hex}"
-        rows.write.mode("overwrite").partitionBy("session_key").parquet(stage)
+        rows.write.partitionBy("session_key").parquet(stage)
         staged = self.spark.read.schema(LAP_STORE).parquet(stage)
+        write, top_id, top_version = self.header.read(self.read())
+        staged_id, staged_version = staged.agg(F.max("id"), F.max("version")).first()
+        self.header.save(write + 1, max(top_id, staged_id or 0), max(top_version, staged_version or 0))
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("session_key").parquet(self.path)
+        discard(self.spark, stage)
 
     def upsert(self, new: DataFrame) -> None:
         self._replace_sessions(self.merge(new))
@@ -150,6 +199,7 @@ class ControlStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.block_rows = block_rows
+        self.header = Header(spark, self.path)
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
@@ -166,21 +216,22 @@ class ControlStore:
         bounds = batch.agg(F.min("seq"), F.max("seq")).first()
         if bounds[0] is None:
             return self.spark.createDataFrame([], CONTROL_STORE)
-        seen = stored.where(F.col("seq").between(bounds[0], bounds[1])).select("seq")
+        seen = of_sessions(stored, batch).where(F.col("seq").between(bounds[0], bounds[1])).select("seq")
         fresh = batch.join(seen, "seq", "left_anti")
-        top = id_ops.max_id(stored)
-        return id_ops.consecutive_ids(fresh, "seq", top, "id", self.block_rows).select(
+        return id_ops.consecutive_ids(fresh, "seq", self.header.read(stored)[1], "id", self.block_rows).select(
             *CONTROL_STORE.fieldNames())
 
     def append(self, batch: DataFrame) -> int:
         """Append the batch's unseen messages; returns how many were added.  The new rows are
         staged first, so the store is not read by the job that appends to it."""
         stage = f"{self.path}-staging/{uuid.uuid4().hex}"
-        self.new_rows(batch).write.mode("overwrite").parquet(stage)
+        self.new_rows(batch).write.parquet(stage)
         staged = self.spark.read.schema(CONTROL_STORE).parquet(stage)
-        added = staged.count()
+        added, top_id = staged.agg(F.count(F.lit(1)), F.max("id")).first()
         if added:
+            self.header.save(self.header.read(self.read())[0] + 1, top_id, 0)
             staged.write.mode("append").partitionBy("session_key").parquet(self.path)
+        discard(self.spark, stage)
         return added
 
 

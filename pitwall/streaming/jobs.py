@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import schemas
@@ -25,8 +26,9 @@ from pitwall.operators import laps as lap_ops
 from pitwall.operators import positions as pos_ops
 from pitwall.operators import scan
 from pitwall.sinks.serving import ServingSync
-from pitwall.sinks.store import ControlStore, LapStore, _exists
+from pitwall.sinks.store import ControlStore, LapStore, _exists, of_sessions
 from pitwall.sources.topics import TopicSource, unreadable
+from pitwall.streaming.history import PositionHistory
 
 B = scan.DEFAULT_BLOCK_ROWS
 
@@ -214,12 +216,14 @@ def _history(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/history/{table}", schema).select(*schema.fieldNames())
 
 
+HELD = T.StructType([f for f in schemas.LAP.fields if f.name in (*schemas.LAP_KEY, "date_start")]
+                    + [T.StructField("batch", T.LongType())])
 WATERMARKS = "batch long, lap_max timestamp, position_max timestamp"
 
 
 def _advance_watermarks(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int):
     """Running maxima of lap and position event times, kept per batch id.  Returns the
-    watermark before and after this batch: the smaller of the two maxima minus the delay."""
+    watermark after this batch: the smaller of the two maxima minus the delay."""
     path = f"{out_dir}/watermarks"
     prev = None
     if _exists(spark, path):
@@ -238,15 +242,37 @@ def _advance_watermarks(spark: SparkSession, out_dir: str, batch: DataFrame, bat
         if a is None or b is None:
             return None
         return min(a, b) - timedelta(milliseconds=schemas.WATERMARK_DELAY_MS)
-    before = mark(prev["lap_max"], prev["position_max"]) if prev is not None else None
-    return before, mark(lap_max, pos_max)
+    return mark(lap_max, pos_max)
+
+
+def affected_laps(laps: DataFrame, batch: DataFrame, released: DataFrame) -> DataFrame:
+    """Keys of the laps that a batch can change: laps it brings or releases, laps that start at or after
+    its first position message of their driver, and all laps of drivers with new details."""
+    keyed = batch.where(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull())
+    since = keyed.where((F.col("feed") == "driver_feed") | ((F.col("feed") == "position_feed") & F.col("date").isNotNull())) \
+        .groupBy(*schemas.KEY).agg(F.min("date").alias("_since"), F.bool_or(F.col("feed") == "driver_feed").alias("_all"))
+    brought = lap_ops.complete_laps(batch.where(F.col("feed") == "lap_feed"))
+    changed = laps.join(since, schemas.KEY).where(F.col("_all") | (F.col("date_start") >= F.col("_since")))
+    return reduce(DataFrame.unionByName, [df.select(*schemas.LAP_KEY) for df in (brought, changed, released)]).distinct()
+
+
+def hold_laps(spark: SparkSession, out_dir: str, laps: DataFrame, watermark, batch_id: int) -> DataFrame:
+    """Laps held back so far that start at or before ``watermark``.  The others stay held, in one
+    table for each batch."""
+    path = f"{out_dir}/held"
+    held = _read_batches(spark, path, HELD).where(F.col("batch") == batch_id - 1).drop("batch")
+    all_held = held.unionByName(lap_ops.complete_laps(laps).select(*held.columns))
+    due = F.coalesce(F.col("date_start") <= F.lit(watermark).cast("timestamp"), F.lit(False))
+    all_held.where(~due).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+    return all_held.where(due)
 
 
 def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
                         block_rows: int = B, audit: bool = False, emit: str = "now",
                         limit_texts: bool = False) -> None:
-    """Append the batch to the feed histories, recompute driver laps for every (session,
-    driver) the batch touches, and replace all stored rows of those keys.
+    """Add the batch to the feed histories, recompute the laps that it can change, and replace their
+    stored rows.  Positions, by far the longest feed, are read only from the slices of time in which
+    those laps start; of laps and drivers, the messages of the touched drivers and sessions.
 
     ``emit="now"`` stores laps at once and corrects them later.  ``emit="watermark"``
     holds a lap until both input watermarks (greatest lap and position event time minus
@@ -254,46 +280,41 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
     stored in the batch that moves it.  With ``limit_texts`` laps whose driver texts exceed
     the column limits of a database go to the rejects only."""
     batch = batch.persist()
+    held = [batch]
+
+    def keep(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return held[-1]
+
     try:
-        for table in ("lap_feed", "position_feed", "driver_feed"):
-            fields = schemas.FEED_SCHEMAS[table].fieldNames()
-            rows = batch.where(F.col("feed") == table).select(*fields)
-            rows.write.mode("overwrite").partitionBy("session_key").parquet(
+        feeds = {t: batch.where(F.col("feed") == t).select(*schemas.FEED_SCHEMAS[t].fieldNames())
+                 for t in ("lap_feed", "position_feed", "driver_feed")}
+        for table in ("lap_feed", "driver_feed"):
+            feeds[table].write.mode("overwrite").partitionBy("session_key").parquet(
                 _batch_folder(f"{out_dir}/history/{table}", batch_id))
-        touched = batch.where(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()) \
-            .select(*schemas.KEY).distinct()
-        watermark = None
+        positions = PositionHistory(spark, f"{out_dir}/history")
+        positions.add(pos_ops.keyed_positions(feeds["position_feed"]), batch_id)
+
+        watermark, released = None, feeds["lap_feed"].limit(0)
         if emit == "watermark":
-            before, watermark = _advance_watermarks(spark, out_dir, batch, batch_id)
-            if watermark is not None:
-                released = _history(spark, out_dir, "lap_feed").where(
-                    F.col("date_start") <= F.lit(watermark))
-                if before is not None:
-                    released = released.where(F.col("date_start") > F.lit(before))
-                touched = touched.unionByName(released.where(
-                    F.col("session_key").isNotNull() & F.col("driver_number").isNotNull())
-                    .select(*schemas.KEY)).distinct()
-        touched = touched.persist()
-        sessions = [r[0] for r in touched.select("session_key").distinct().collect()]
-        if not sessions:
+            watermark = _advance_watermarks(spark, out_dir, batch, batch_id)
+            released = hold_laps(spark, out_dir, feeds["lap_feed"], watermark, batch_id)
+        touched = batch.select(*schemas.KEY).unionByName(released.select(*schemas.KEY)).dropna().distinct()
+        laps, drivers = (of_sessions(_history(spark, out_dir, t), touched).join(touched, schemas.KEY, "left_semi")
+                         .dropDuplicates(["seq"]) for t in ("lap_feed", "driver_feed"))
+        laps = lap_ops.complete_laps(laps)
+        affected = keep(affected_laps(laps, batch, released))
+        if affected.isEmpty():
             return
-        # Histories are partitioned by session, so only the touched sessions are read.
-        hist = {t: _history(spark, out_dir, t).where(F.col("session_key").isin(sessions))
-                .join(touched, schemas.KEY, "left_semi")
-                for t in ("lap_feed", "position_feed", "driver_feed")}
-        laps = hist["lap_feed"].dropDuplicates(["seq"])
-        drivers = hist["driver_feed"].dropDuplicates(["seq"])
-        positions = hist["position_feed"]
-        stats = pos_ops.block_stats(positions, block_rows)
-        result = lap_ops.driver_laps(laps, pos_ops.keyed_positions(positions), drivers,
-                                     block_rows, stats)
+        laps = keep(laps.join(affected, schemas.LAP_KEY, "left_semi"))
+        versions = keep(positions.covering(laps, "date_start"))
+        result = keep(lap_ops.driver_laps(laps, versions, drivers, block_rows))
         good = result.where(lap_ops.fits_store(result)) if limit_texts else result
         good = good.select(*schemas.DRIVER_LAP_COLUMNS, "first_seq")
         if emit == "watermark":
-            good = good.where(F.lit(watermark).isNotNull()
-                              & (F.col("date_start") <= F.lit(watermark)))
+            good = good.where(F.col("date_start") <= F.lit(watermark).cast("timestamp"))
         store = LapStore(spark, f"{out_dir}/driver_laps", block_rows=block_rows)
-        store.replace_keys(good, touched, batch_id)
+        store.replace_keys(good, affected)
         if audit:
             # Ids of every live key after this batch, to show that ids never move.
             store.read().where("live").select(*schemas.LAP_KEY, "id", "first_null").write \
@@ -301,9 +322,8 @@ def enrich_batch_stream(spark: SparkSession, out_dir: str, batch: DataFrame, bat
         lap_ops.rejected_laps(result).write.mode("overwrite").parquet(
             _batch_folder(f"{out_dir}/driver_laps_rejects", batch_id))
     finally:
-        batch.unpersist()
-        if "touched" in locals():
-            touched.unpersist()
+        for df in held:
+            df.unpersist()
 
 
 def start_driver_laps(spark: SparkSession, landing_dir: str | TopicSource, out_dir: str,

@@ -5,6 +5,7 @@ The feeds here are made up for the tests (see test_edge_cases).
 
 import json
 import time
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from pitwall import config, schemas
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import positions as pos_ops
 from pitwall.plans.snapshots import feed_messages
+from pitwall.sinks.store import LapStore
 from pitwall.streaming import jobs
 from pitwall.streaming import snapshots as snap_stream
+from pitwall.streaming.history import PositionHistory
 from test_edge_cases import drivers_df, laps_df, polls_df, positions_df, rc
 
 
@@ -88,3 +91,44 @@ def test_control_append_stream_is_exactly_once(spark, data_root):
     assert got.count() == got.select("id").distinct().count()
     ordered = [r.id for r in got.orderBy("seq").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_a_batch_reads_as_much_history_after_six_hours_as_after_one(spark):
+    """One driver reports every ten seconds; a second one only once, at the start."""
+    start = datetime(2025, 6, 14, 12, tzinfo=timezone.utc)
+    history = PositionHistory(spark, config.run_dir(spark, "test-position-history"))
+    read, place = [], {}
+    for hour in range(6):
+        first = hour * 360
+        rows = [(i, 1, 7, start + timedelta(seconds=10 * i), 1 + i % 20) for i in range(first, first + 360)]
+        rows += [(5000, 1, 8, start, 3)] if hour == 0 else []
+        history.add(spark.createDataFrame(rows, schemas.POSITION), hour)
+        lap = spark.createDataFrame([(1, start + timedelta(hours=hour, minutes=58))], "session_key long, date_start timestamp")
+        found = history.covering(lap, "date_start")
+        read.append(found.count())
+        place[hour] = {r.driver_number: r.position for r in found.where(F.col("date") <= lap.first()["date_start"])
+                       .orderBy("date").collect()}
+    assert max(read[1:]) <= 64 and read[5] == read[1]
+    assert all(p == {7: 1 + (360 * h + 348) % 20, 8: 3} for h, p in place.items())
+
+    late = spark.createDataFrame([(9000, 1, 8, start + timedelta(minutes=30), 11)], schemas.POSITION)
+    for _ in range(2):                          # also when the batch is repeated
+        history.add(late, 10)
+        assert history.covering(lap, "date_start").where("driver_number = 8").agg(F.max_by("position", "date")).first()[0] == 11
+
+
+def test_a_batch_replaces_only_the_laps_it_can_change(spark):
+    root = config.run_dir(spark, "test-affected-laps")
+    start = datetime(2025, 6, 14, 12, tzinfo=timezone.utc)
+    lap = [(i, 1, start + timedelta(minutes=i), 7, 60.0, i, 300) for i in range(1, 40)]
+    place = [(i, 1, 7, start + timedelta(minutes=i, seconds=-1), 1 + i % 20) for i in range(1, 40)]
+    spark.createDataFrame([], schemas.DRIVER).write.parquet(f"{root}/in/driver_feed")
+    land(spark.createDataFrame(lap, schemas.LAP), f"{root}/in/lap_feed")
+    land(spark.createDataFrame(place, schemas.POSITION), f"{root}/in/position_feed")
+    jobs.run_driver_laps(spark, f"{root}/in", f"{root}/out", 1)
+    land(spark.createDataFrame([(99, 1, 7, start + timedelta(minutes=35, seconds=-1), 20)], schemas.POSITION), f"{root}/in/position_feed")
+    got = jobs.run_driver_laps(spark, f"{root}/in", f"{root}/out", 1)
+    assert {r.lap_number: r.position for r in got.collect()} == {i: 20 if i == 35 else 1 + i % 20 for i in range(1, 40)}
+    store = LapStore(spark, f"{root}/out/driver_laps")
+    newest = store.read().agg(F.max("version")).first()[0]
+    assert [r.lap_number for r in store.changes(1, newest - 1).collect()] == [35]

@@ -154,7 +154,7 @@ def find_licences(docs: DataFrame, model: Model, key: str = "doc_id", text: str
     spark = docs.sparkSession
     families = list(model.bias)
     weights = spark.createDataFrame(
-        [(g, [by.get(f, 0.0) for f in families]) for g, by in sorted(model.weights.items()) if by],
+        [(g, [by.get(f, 0.0) for f in families]) for g, by in sorted(model.weights.items())],
         "gram string, weights array<double>")
     lines = docs.select(key, F.posexplode(F.arrays_zip(
         F.split(F.col(text), r"\n").alias("line"), F.regexp_extract_all(F.col(text), F.lit(PASSAGE), F.lit(1)).alias("passage")))
@@ -165,17 +165,19 @@ def find_licences(docs: DataFrame, model: Model, key: str = "doc_id", text: str
         F.struct(F.col("passage").alias("body"), F.lit(False).alias("alone")))).alias("_body")) \
         .select(key, "paragraph", "last", "_body.*") \
         .where(F.col("body").rlike(STEMS) & (F.col("alone") | (F.col("last") > F.col("paragraph")))) \
-        .withColumn("grams", paragraph_grams(F.col("body")))
+        .withColumn("content", F.xxhash64("body"))
+    # Only n-grams that the model knows become rows, so a line costs in proportion to its length.
+    known = F.array_intersect(paragraph_grams(F.col("body")), F.array(*map(F.lit, sorted(model.weights))))
     # Rows that repeat a document hold the same paragraph twice; the sums below take it once.
-    place = [key, "paragraph", "last", "alone", "body"]
-    scored = bodies.select(*place, F.explode("grams").alias("gram")).distinct() \
+    place = [key, "paragraph", "last", "alone", "content"]
+    scored = bodies.select(*place, F.explode(known).alias("gram")).distinct() \
         .join(F.broadcast(weights), "gram") \
-        .groupBy(*place).agg(*[
+        .groupBy(*place).agg(F.collect_list("gram").alias("grams"), *[
             F.sum(F.col("weights")[i]).alias(f"_{i}") for i in range(len(families))])
     scores = [(F.col(f"_{i}") + model.bias[f]) / model.temperature for i, f in enumerate(families)]
     top = F.greatest(*scores)
     best = F.array_max(F.array(*[F.struct(s.alias("score"), F.lit(f).alias("family")) for s, f in zip(scores, families)]))
-    judged = scored.select(key, "paragraph", "last", "alone", paragraph_grams(F.col("body")).alias("grams"),
+    judged = scored.select(key, "paragraph", "last", "alone", "grams",
                            best["family"].alias("family"),
                            (1 / sum(F.exp(s - top) for s in scores)).alias("probability"))
     found = judged.withColumn("template_share", template_share(F.col("family"), F.col("grams"))) \

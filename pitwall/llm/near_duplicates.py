@@ -30,6 +30,7 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,8 @@ SIMILARITY = 0.8
 SAMPLES, BAND = 56, 4
 SMALL_BUCKET = 16
 WORD_BUCKETS = 1 << 18
+# Size of the table that keeps texts out of joins they have no part in: 4 MB of bits.
+ID_BITS = 1 << 25
 # Characters of text on either side of one comparison of blocks.
 BLOCK_CHARS = 1 << 20
 # A pair of similarity 0.8 agrees on fewer samples than this about once in 20,000.
@@ -194,11 +197,6 @@ def band_keys(samples: Column) -> Column:
                      for b in range(SAMPLES // BAND)])
 
 
-def agreeing(a: Column, b: Column) -> Column:
-    """In how many samples two signatures agree."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
-
-
 def near_links(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between near duplicates that join each class, if not every pair of it."""
     members = signed.select("id", F.explode(band_keys(F.col("samples"))).alias("bucket"))
@@ -231,7 +229,7 @@ def left_over_links(large: DataFrame, links: DataFrame, texts: DataFrame, rarity
         .where("classes > 1")
     open_members = stored(rooted.join(largest, "bucket").select("id", "bucket", "root", (F.col("root") != F.col("largest")).alias("left_over")),
                           "open-buckets")
-    held = stored(texts.join(open_members.select("id").distinct(), "id").dropDuplicates(["id"])
+    held = stored(of_ids(texts, open_members.select("id").distinct())
                   .withColumn("chars", F.length("text").cast("long")), "open-texts")
 
     def blocks(chars: Column) -> Column:
@@ -290,6 +288,23 @@ def link_blocks(left: tuple, right: tuple, least: float) -> tuple[list[int], lis
     return a, b
 
 
+def of_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of the ``ids``, each id once.  A table of fixed size, by hash of the id,
+    sorts out most other texts before the join shuffles them."""
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).cast("int")
+    byte = F.bit_or(F.call_function("shiftleft", F.lit(1), place % 8))
+    marked = ids.groupBy(F.floor(place / 8).cast("int").alias("at")).agg(byte.alias("bits")).toArrow()
+    table = np.zeros(ID_BITS // 8, np.uint8)
+    table[marked["at"].to_numpy()] = marked["bits"].to_numpy()
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series(table[at >> 3] >> (at & 7) & 1 == 1)
+
+    return texts.where(may_be_wanted(place)).join(ids, "id").dropDuplicates(["id"])
+
+
 def alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """``pairs`` with ``alike``: whether enough samples agree for a verification to be worth it."""
     first = signed.select(F.col("id").alias("a"), F.col("samples").alias("_a"))
@@ -309,7 +324,7 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: floa
                 [batch.column(0), batch.column(1), pa.array(similarity, pa.float64())], ["a", "b", "similarity"])
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    compared = stored(texts.join(involved, "id").dropDuplicates(["id"]), "compared-texts")
+    compared = stored(of_ids(texts, involved), "compared-texts")
     first = compared.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = compared.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b") \

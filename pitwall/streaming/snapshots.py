@@ -1,17 +1,20 @@
 """Snapshot ingestion as a stream of landed fetches.
 
-The poller's state -- the current session, the epoch number, each feed's size
-mark and the last lap record per (driver, lap) -- lives in a small state table
-(``state/batch=<id>``; the newest batch folder is current).  Each micro-batch is
-processed by the batch operators with that state prepended as seed rows: a
-race-control cycle carrying the current session, one fetch per feed carrying its
-mark, and one lap record per key.  Seed rows are dropped from the output, and
-the state after the batch is saved before its messages are published, so a
-replayed batch id recomputes the same messages from the same saved state.
+The poller's state -- the current session, the epoch number and each feed's size
+mark -- lives in a table of a few rows (``state/batch=<id>``; the newest batch folder
+is current).  The last record of each lap lives in ``laps``, to which a batch adds only
+the laps that it changed.  Each micro-batch is processed by the batch operators with
+that state prepended as seed rows: a race-control cycle carrying the current session,
+one fetch per feed carrying its mark, and the last record of each lap that the batch
+mentions.  Seed rows are dropped from the output, and the state after the batch is saved
+before its messages are published, so a replayed batch id recomputes the same messages
+from the same saved state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +30,12 @@ POLLS = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("cycle", T.LongType()),
     T.StructField("feed", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType())])
-# kind: 'session' (key, is_set), 'epoch' (epoch), 'mark' (feed, size), 'lap' (lap key, record)
+# kind: 'session' (key, is_set), 'epoch' (epoch), 'mark' (feed, size)
 STATE = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("session_key", T.LongType()),
     T.StructField("is_set", T.BooleanType()), T.StructField("epoch", T.IntegerType()),
-    T.StructField("feed", T.StringType()), T.StructField("size", T.IntegerType()),
-    T.StructField("lap_key", T.StringType()), T.StructField("record", T.StringType())])
+    T.StructField("feed", T.StringType()), T.StructField("size", T.IntegerType())])
+LAPS = "lap_key string, record string, batch long, epoch int"
 SEED_ID = -1
 
 
@@ -48,15 +51,24 @@ def _latest_state(spark: SparkSession, state_dir: str, before_batch: int) -> Dat
     return states.where(F.col("batch") == last).drop("batch")
 
 
+def last_laps(spark: SparkSession, path: str, epoch: int, before_batch: int) -> DataFrame:
+    """``lap_key`` and ``record`` of each lap of the epoch as the batches before left it."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "lap_key string, record string")
+    return spark.read.schema(LAPS).parquet(path).where((F.col("epoch") == epoch) & (F.col("batch") < before_batch)) \
+        .groupBy("lap_key").agg(F.max_by("record", "batch").alias("record"))
+
+
 def _lap_key(rec: F.Column) -> F.Column:
     return F.to_json(F.struct(rec["driver_number"].alias("d"), rec["lap_number"].alias("l")),
                      JSON_OPTIONS)
 
 
-def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
+def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame, laps_before: Callable[[int], DataFrame],
                   block_rows: int = B, held: list | None = None
-                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(messages, changed lap rows, new state) for one batch of fetches after ``state``.
+                  ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(messages, changed lap rows, new state, new lap records) for one batch of fetches after ``state``;
+    ``laps_before`` gives the last lap records of an epoch.
     Intermediate tables read more than once are persisted and appended to ``held`` for
     the caller to release once the outputs are written."""
     held = held if held is not None else []
@@ -111,12 +123,13 @@ def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
             snap.record_json(rec).alias("value")))
     laps = keep(new.where(F.col("feed") == snap.LAPS).select(
         "fetch_id", "ordinal", "epoch", snap.record(F.col("el"), snap.LAPS).alias("rec")))
-    seeds = state.where(F.col("kind") == "lap").select(
+    mentioned = laps.select(_lap_key(F.col("rec")).alias("lap_key")).distinct()
+    seeds = laps_before(prev_epoch).join(mentioned, "lap_key", "left_semi").select(
         F.lit(SEED_ID).cast("long").alias("fetch_id"), F.lit(0).alias("ordinal"),
         F.lit(prev_epoch).cast("int").alias("epoch"),
         snap.record(F.try_parse_json("record"), snap.LAPS, normalise=False).alias("rec"))
-    passed = snap.changed_records(laps.unionByName(seeds), block_rows).where(
-        F.col("fetch_id") != SEED_ID)
+    passed = keep(snap.changed_records(laps.unionByName(seeds), block_rows).where(
+        F.col("fetch_id") != SEED_ID))
     complete = snap.complete_record(F.col("rec"), snap.LAPS)
     parts.append(passed.where(complete).select(
         "fetch_id", "ordinal", F.lit(schemas.FEED_TOPICS["laps"]).alias("topic"),
@@ -139,8 +152,7 @@ def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
     ev_max = events.agg(F.max("epoch")).first()[0]
     final_epoch = max([e for e in (final_epoch, ev_max, prev_epoch) if e is not None])
     head = spark.createDataFrame(
-        [("session", session_key, is_set, None, None, None, None, None),
-         ("epoch", None, None, final_epoch, None, None, None, None)], STATE)
+        [("session", session_key, is_set, None, None, None), ("epoch", None, None, final_epoch, None, None)], STATE)
     if final_epoch == prev_epoch:
         old_marks = state.where(F.col("kind") == "mark").select("feed", "size")
     else:
@@ -149,17 +161,10 @@ def process_batch(spark: SparkSession, polls: DataFrame, state: DataFrame,
         .unionByName(old_marks).groupBy("feed").agg(F.max("size").alias("size")).select(
         F.lit("mark").alias("kind"), F.lit(None).cast("long").alias("session_key"),
         F.lit(None).cast("boolean").alias("is_set"), F.lit(None).cast("int").alias("epoch"),
-        "feed", F.col("size").cast("int"), F.lit(None).cast("string").alias("lap_key"),
-        F.lit(None).cast("string").alias("record"))
-    all_laps = laps.unionByName(seeds).where(F.col("epoch") == final_epoch)
-    lap_rows = all_laps.groupBy(_lap_key(F.col("rec")).alias("lap_key")).agg(
-        F.max_by(snap.record_json(F.col("rec")), F.struct("fetch_id", "ordinal")).alias("record")
-    ).select(F.lit("lap").alias("kind"), F.lit(None).cast("long").alias("session_key"),
-             F.lit(None).cast("boolean").alias("is_set"), F.lit(None).cast("int").alias("epoch"),
-             F.lit(None).cast("string").alias("feed"), F.lit(None).cast("int").alias("size"),
-             "lap_key", "record")
-    new_state = head.unionByName(mark_rows).unionByName(lap_rows)
-    return messages, changed, new_state
+        "feed", F.col("size").cast("int"))
+    lap_rows = passed.groupBy("epoch", _lap_key(F.col("rec")).alias("lap_key")).agg(
+        F.max_by(snap.record_json(F.col("rec")), F.struct("fetch_id", "ordinal")).alias("record"))
+    return messages, changed, head.unionByName(mark_rows), lap_rows
 
 
 def ingest_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
@@ -169,7 +174,9 @@ def ingest_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     state = _latest_state(spark, f"{out_dir}/state", batch_id)
     held: list = []
     try:
-        messages, changed, new_state = process_batch(spark, batch, state, block_rows, held)
+        messages, changed, new_state, lap_rows = process_batch(
+            spark, batch, state, lambda epoch: last_laps(spark, f"{out_dir}/laps", epoch, batch_id), block_rows, held)
+        lap_rows.write.mode("overwrite").partitionBy("epoch").parquet(f"{out_dir}/laps/batch={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
         changed.write.mode("overwrite").parquet(f"{out_dir}/changed_laps/batch={batch_id}")
         messages.write.mode("overwrite").parquet(f"{out_dir}/messages/batch={batch_id}")

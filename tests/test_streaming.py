@@ -75,6 +75,9 @@ def test_snapshot_stream_equals_batch(spark):
     for cut in ((0, 20), (20, 40), (40, 60)):
         land(polls.where(F.col("fetch_id").between(cut[0] + 1, cut[1])), f"{root}/in/feed_polls")
         got, _ = snap_stream.run_snapshot_ingest(spark, f"{root}/in", f"{root}/out", 1, block_rows=2)
+    # Each batch saves only its own laps: two, two more of the same session, then five of the next one.
+    saved = spark.read.parquet(f"{root}/out/laps").groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in saved] == [2, 2, 5]
     want = feed_messages(polls, block_rows=2)
     cols = ["fetch_id", "ordinal", "topic", "value"]
     assert rows(got, cols) == rows(want, cols)

@@ -73,7 +73,3 @@ def wall_clock(ts: Column) -> Column:
     """An instant as UTC wall-clock time without a zone (session time zone must be UTC),
     the form a store column without time zone holds."""
     return ts.cast("timestamp_ntz")
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

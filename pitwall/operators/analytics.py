@@ -211,3 +211,19 @@ def late_rows(df: DataFrame, time_col: str, feed: str, block_rows: int = scan.DE
         F.col("event_time").isNotNull() & (F.col("event_time") < F.col("watermark"))).select(
         F.lit(feed).alias("feed"), "seq", "event_time", "watermark",
         (F.unix_millis("watermark") - F.unix_millis("event_time")).alias("lateness_ms"))
+
+
+def teammate_duel(laps: DataFrame) -> DataFrame:
+    """Drivers of one team compared on the laps that both drove, one row per pair and session.
+
+    Rows meet only within one lap of one team, so a group is as large as a team."""
+    used = laps.where(F.col("team_name").isNotNull() & F.col("driver_number").isNotNull() & F.col("lap_number").isNotNull()
+                      & F.col("session_key").isNotNull() & timed() & (F.abs("lap_duration") < float("inf")))
+    single = used.groupBy(*KEY, "lap_number").agg(F.max_by(F.struct("lap_duration", "team_name"), "id").alias("lap"))
+    own = single.select("session_key", "lap_number", F.upper(F.trim("lap.team_name")).alias("team"), "driver_number", "lap.lap_duration")
+    other = own.select("session_key", "lap_number", "team", F.col("driver_number").alias("teammate"), F.col("lap_duration").alias("other"))
+    pairs = own.join(other, ["session_key", "lap_number", "team"]).where("driver_number < teammate")
+    return pairs.groupBy("session_key", "team", "driver_number", "teammate").agg(
+        F.count(F.lit(1)).alias("laps"), F.count_if(F.col("lap_duration") < F.col("other")).alias("faster"),
+        F.count_if(F.col("lap_duration") > F.col("other")).alias("slower"),
+        F.avg(F.col("lap_duration") - F.col("other")).alias("mean_gap_s"))

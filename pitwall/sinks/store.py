@@ -240,17 +240,3 @@ def append_rejects(df: DataFrame, path: str) -> None:
     if _exists(df.sparkSession, path):
         df = df.subtract(df.sparkSession.read.schema(df.schema).parquet(path))
     df.write.mode("append").parquet(path)
-
-
-def declare_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the store tables under ``root`` with their declared schemas if absent; returns
-    name -> path.  Existing tables are left as they are."""
-    tables = {"driver_laps": LAP_STORE, "race_control": CONTROL_STORE}
-    paths = {}
-    for name, schema in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        if not _exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("ignore").partitionBy("session_key") \
-                .parquet(path)
-        paths[name] = path
-    return paths

@@ -62,17 +62,6 @@ def unreadable(log: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "ingested_at", "value")
 
 
-def decode_counts(log: DataFrame) -> DataFrame:
-    """Per topic: messages, decoded (JSON objects; null values on the changelog topic are
-    decoded deletions) and unreadable."""
-    parsed = with_parsed(topic_messages(log))
-    decoded = F.col("_v").isNotNull() | (
-        (F.col("topic") == schemas.CHANGELOG_TOPIC) & F.col("value").isNull())
-    return parsed.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"), F.count(F.when(decoded, True)).alias("decoded")
-    ).withColumn("unreadable", F.col("messages") - F.col("decoded"))
-
-
 def changelog_state(log: DataFrame) -> DataFrame:
     """Current state of the keyed position changelog: per key the highest offset decides;
     a null value deletes the key.  Messages with an unreadable key or value are ignored."""

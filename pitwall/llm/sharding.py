@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 4096
 RECORD_OVERHEAD = 16
+MAP = "virtual_slot int, slot_bytes long, slot_rows long, shard int, map_version int"
 
 
 def record_bytes(text: Column) -> Column:
@@ -80,7 +81,7 @@ def save_map(slot_map: DataFrame, folder: str) -> None:
 
 
 def load_map(spark, folder: str, version: int) -> DataFrame:
-    return spark.read.parquet(folder).where(F.col("map_version") == version)
+    return spark.read.schema(MAP).parquet(folder).where(F.col("map_version") == version)
 
 
 def place_records(records: DataFrame, slot_map: DataFrame, key: str) -> DataFrame:

@@ -52,9 +52,10 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     tested = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     gaps = F.split(text, rule.pattern, -1)
-    steps = F.transform(matches, lambda m, i: F.struct(
-        F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"),
-        F.length(F.get(tested, i)).alias("tested")))
+    # Zipped first: inside the function each array would be made anew for every match.
+    found = F.arrays_zip(matches.alias("match"), tested.alias("tested"), gaps.alias("gap"))
+    steps = F.transform(F.filter(found, lambda f: f["match"].isNotNull()), lambda f: F.struct(
+        F.length(f["gap"]).alias("gap"), F.length(f["match"]).alias("size"), F.length(f["tested"]).alias("tested")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN_TYPE).alias("spans"))
 
     def walk(state: Column, step: Column) -> Column:

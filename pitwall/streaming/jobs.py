@@ -25,7 +25,9 @@ from pitwall.operators import control as ctl_ops
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import positions as pos_ops
 from pitwall.operators import scan
-from pitwall.sinks.serving import ServingSync
+from pitwall.operators import serving as srv_ops
+from pitwall.sinks.mirror import Mirror
+from pitwall.sinks.serving import SERVING_TABLES
 from pitwall.sinks.store import ControlStore, LapStore, _exists, of_sessions
 from pitwall.sources.topics import TopicSource, unreadable
 from pitwall.streaming.history import PositionHistory
@@ -432,15 +434,25 @@ def run_lap_pace_windows(spark: SparkSession, landing_dir: str | TopicSource, ou
 # --- serving sync ------------------------------------------------------------------
 
 def sync_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Add arriving stored rows to the mirrored stored tables, then run one sync round."""
-    for name, schema in (("driver_laps", schemas.STORED_LAPS), ("race_control", schemas.STORED_CONTROL)):
-        rows = batch.where(F.col("table") == name).select(*schema.fieldNames())
-        rows.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/stored/{name}", batch_id))
-    stored = {"driver_laps": _read_batches(spark, f"{out_dir}/stored/driver_laps", schemas.STORED_LAPS)
-              .dropDuplicates(["id"]),
-              "race_control": _read_batches(spark, f"{out_dir}/stored/race_control",
-                                            schemas.STORED_CONTROL).dropDuplicates(["id"])}
-    ServingSync(spark, f"{out_dir}/serving").sync_round(stored)
+    """Keep the arriving stored rows by batch and session, then bring the serving tables in step.
+
+    A row that arrives again in a later batch replaces its earlier values; of several in one batch, the
+    one with the latest event time counts.  A round reads what arrived since the last one; only a
+    change of session reads that session's earlier rows."""
+    stored, newest = {}, {}
+    for name, (schema, time) in SERVING_TABLES.items():
+        rows = batch.where(F.col("table") == name).groupBy("id").agg(
+            F.max_by(F.struct(*schema.fieldNames()), F.struct(time, F.struct(*schema.fieldNames()))).alias("row")).select("row.*")
+        rows.write.mode("overwrite").partitionBy("session_key").parquet(_batch_folder(f"{out_dir}/stored/{name}", batch_id))
+        arrived = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        stored[name] = _read_batches(spark, f"{out_dir}/stored/{name}", arrived).withColumnRenamed("batch", "version")
+        seen = T.StructType([schema[c] for c in ("session_key", "id", time)])
+        top = srv_ops.newest_row(stored[name].where(F.col("version") == batch_id), time).select(*seen.fieldNames())
+        top.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/newest/{name}", batch_id))
+        newest[name] = _read_batches(spark, f"{out_dir}/newest/{name}", seen)
+    current = srv_ops.current_session(newest["race_control"], newest["driver_laps"]).first()
+    if current:
+        Mirror(spark, f"{out_dir}/serving").sync(stored, current["session_key"])
 
 
 def run_sync_serving(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -459,7 +471,7 @@ def run_sync_serving(spark: SparkSession, landing_dir: str, out_dir: str,
     both = tag(laps, "driver_laps").unionByName(tag(ctl, "race_control"))
     _start(both, "sync_serving", lambda df, bid: sync_batch(spark, out_dir, df, bid),
            f"{out_dir}/checkpoints/sync_serving", True).awaitTermination()
-    return ServingSync(spark, f"{out_dir}/serving").served()
+    return Mirror(spark, f"{out_dir}/serving").served()
 
 
 def id_history(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ k + 1 pieces, at least one piece must then occur unchanged.  One pass over the t
 pieces of all items.  Around each hit, the item is rejected if too few of its three-letter runs
 occur (each edit removes three at most), and otherwise aligned by Myers' bit-parallel distance.
 
+An item too short for an edit counts only as whole words: "yes" is not found in "eyes".  Of several
+matches of an item in a document, the one with the fewest edits is returned, then the first.
+
 Items are handled in blocks of bounded size, each block one pass over the documents.
 
 Texts are compared in lower case with white space made single spaces; positions refer to that
@@ -25,6 +28,9 @@ from pyspark.sql import functions as F
 
 MAX_ERROR = 0.09
 ITEM_BLOCK = 50_000
+BLOCK_CHARS = 50_000_000
+# Shorter items, such as "yes", occur in clean documents too and condemn none.
+LEAST_CHARS = 20
 HITS = "array<struct<item_id:long,distance:int,start:int,end:int>>"
 
 
@@ -53,6 +59,11 @@ def least_distance(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def cuts_word(text: str, at: int) -> bool:
+    """Whether a word goes on across position ``at``."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class ItemFinder:
     def __init__(self, items: list[tuple[int, str]], max_error: float = MAX_ERROR):
         self.items, pieces = [], defaultdict(list)
@@ -85,14 +96,17 @@ class ItemFinder:
                 if n in tried and tried[n] <= begin <= tried[n] + budget:
                     continue
                 tried[n] = begin
+                if not budget and (cuts_word(text, begin) or cuts_word(text, begin + len(item))):
+                    continue
                 low, high = max(0, begin - budget), begin + 3 * budget + len(item)
                 window = text[low:high]
                 if len(runs.intersection([window[i:i + 3] for i in range(len(window) - 2)])) < len(runs) - 3 * budget:
                     continue
                 distance, end = least_distance(item, window)
-                if distance <= budget and (n not in best or distance < best[n][1]):
+                if distance <= budget and (n not in best or distance <= best[n][1]):
                     size = least_distance(item[::-1], window[:end][::-1])[1]
-                    best[n] = item_id, distance, low + end - size, low + end
+                    match = item_id, distance, low + end - size, low + end
+                    best[n] = min(match, best.get(n, match))
         return list(best.values())
 
 
@@ -110,9 +124,10 @@ def item_hits(items: list[tuple[int, str]], text: Column, max_error: float = MAX
 
 
 def item_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text",
-                size: int = ITEM_BLOCK) -> Iterator[list[tuple[int, str]]]:
-    """The items, about ``size`` at a time."""
-    blocks = max(1, math.ceil(benchmark.count() / size))
+                size: int = ITEM_BLOCK, chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
+    """The items, about ``size`` items or ``chars`` characters at a time."""
+    count, length = benchmark.agg(F.count(F.lit(1)), F.sum(F.length(text))).first()
+    blocks = max(1, math.ceil(count / size), math.ceil((length or 0) / chars))
     for n in range(blocks):
         yield [tuple(row) for row in benchmark.select(key, text).where(
             F.pmod(F.xxhash64(key), F.lit(blocks)) == n).collect()]
@@ -127,8 +142,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    for items in item_blocks(benchmark):
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", least: int = LEAST_CHARS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of at least ``least`` characters."""
+    for items in item_blocks(benchmark.where(F.length(F.trim("text")) >= least)):
         docs = docs.where(F.size(item_hits(items, docs[text])) == 0)
     return docs

@@ -27,6 +27,10 @@ UNKNOWN = "und"
 FEATURES = 1 << 16
 SAMPLE_PER_LANGUAGE = 400
 EPOCHS = 4
+# A text of this many runs (about a third as many letters) is long enough to be called foreign ...
+LONG_TEXT = 300
+# ... if its share of runs that the model knows is below this part of the least share in known languages.
+FAMILIAR = 0.85
 # Shares of a text are small; this brings features near 1.
 SCALE = 100.0
 
@@ -55,6 +59,19 @@ class Model:
     languages: list[str]
     weights: np.ndarray  # languages x FEATURES, with document frequencies folded in
     temperature: float = 1.0
+    least_known: float = 0.0  # the least share of runs with a weight, in texts of the learned languages
+
+    @functools.cached_property
+    def known(self) -> np.ndarray:
+        return (self.weights != 0).any(0)
+
+    def accepts(self, text: str | None) -> bool:
+        """Whether a text has letters and may be in a learned language.  Short texts get the benefit
+        of the doubt, and so does every text if nothing was learned."""
+        grams = features(text)
+        if len(grams) < LONG_TEXT or not self.languages:
+            return len(grams) > 0
+        return bool(self.known[grams].mean() >= FAMILIAR * self.least_known)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         grams = features(text)
@@ -160,7 +177,9 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model
     weights = follow_the_leader([r for i, r in enumerate(rows) if i % 5], len(languages))
     held = rows[::5]
     scores = np.array([weights[:, grams] @ values for _, grams, values in held])
-    return Model(languages, (weights * rarity).astype(np.float32), fit_temperature(scores, np.array([r[0] for r in held])))
+    known = (weights != 0).any(0)
+    return Model(languages, (weights * rarity).astype(np.float32), fit_temperature(scores, np.array([r[0] for r in held])),
+                 min(float(shares[known[grams]].sum()) for _, grams, shares in sample[::5]))
 
 
 def predicted(model: Model, text: Column) -> Column:
@@ -173,6 +192,16 @@ def predicted(model: Model, text: Column) -> Column:
     return predict(text)
 
 
+def accepted(model: Model, text: Column) -> Column:
+    """Whether each text may be in a language that ``model`` has learned."""
+
+    @F.pandas_udf("boolean")
+    def accept(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.accepts(t) for t in texts], dtype=bool)
+
+    return accept(text)
+
+
 def training_fold(doc_id: Column) -> Column:
     """Three quarters of the documents by a checksum of their id; the rest only tests."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 != 2

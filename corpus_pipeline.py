@@ -16,11 +16,9 @@ from pitwall.llm.tokens import vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language.  This removes only texts without a letter, or every text if no
-    document has a label; texts in a language that the model never learned stay."""
-    model = language_id.train_on_fold(docs)
-    found = language_id.predicted(model, docs["text"])
-    return docs.where(found["lang"] != language_id.UNKNOWN)
+    """Documents in the languages of the labelled ones.  Texts without a letter go, and long texts made
+    of runs of letters that none of these languages has."""
+    return docs.where(language_id.accepted(language_id.train_on_fold(docs), docs["text"]))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -47,6 +47,15 @@ def test_blocks_grow_in_number_with_the_key(spark):
     assert [r.t for r in sizes] == sorted(r.t for r in sizes)
 
 
+def test_no_task_sorts_all_instants_of_a_slot(spark):
+    """A window over single instants stays within one second of a key."""
+    cuts = scan.time_stats(hot_positions(spark), schemas.KEY, "date", block_rows=100)
+    plan = cuts._jdf.queryExecution().optimizedPlan().toString()
+    by_instant = [spec.split("specifiedwindowframe")[0] for spec in plan.split("windowspecdefinition(")[1:]
+                  if "_t#" in spec.split("specifiedwindowframe")[0]]
+    assert by_instant and all("_second#" in spec for spec in by_instant)
+
+
 def test_windows_deal_a_hot_key_by_block_without_broadcast(spark):
     """Joining the cuts by a shuffle on the key alone must not carry over to the window."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -120,6 +120,30 @@ def test_a_batch_reads_as_much_history_after_six_hours_as_after_one(spark):
         assert history.covering(lap, "date_start").where("driver_number = 8").agg(F.max_by("position", "date")).first()[0] == 11
 
 
+def test_the_number_of_history_files_does_not_follow_the_sessions(spark):
+    """Forty sessions with one message in each of six hours."""
+    start = datetime(2025, 6, 14, 12, tzinfo=timezone.utc)
+    root = config.run_dir(spark, "test-history-files")
+    rows = [(s * 10 + h, s, 7, start + timedelta(hours=h), 1 + h) for s in range(40) for h in range(6)]
+    history = PositionHistory(spark, root)
+    history.add(spark.createDataFrame(rows, schemas.POSITION).repartition(8), 0)
+    assert len(spark.read.parquet(f"{root}/positions").inputFiles()) <= 4
+    lap = spark.createDataFrame([(5, start + timedelta(hours=3, minutes=58))], "session_key long, date_start timestamp")
+    assert [r.position for r in history.covering(lap, "date_start").orderBy("date").collect()] == [3, 4]
+
+
+def test_a_store_writes_one_file_for_each_session(spark):
+    start = datetime(2025, 6, 14, 12, tzinfo=timezone.utc)
+    store = LapStore(spark, f"{config.run_dir(spark, 'test-store-files')}/laps")
+    rows = [(i, s, 7, i, start, 90.0, 300, 1, None, None, None, i) for s in range(5) for i in range(s * 20 + 1, s * 20 + 21)]
+    columns = ["lap_seq", "session_key", "driver_number", "lap_number", "date_start", "lap_duration", "st_speed", "position",
+               "name_acronym", "team_name", "team_colour", "first_seq"]
+    types = {**schemas.FIELD_TYPES, "lap_seq": "long", "first_seq": "long"}
+    new = spark.createDataFrame(rows, ", ".join(f"{c} {t if isinstance(t := types[c], str) else t.simpleString()}" for c in columns))
+    store.upsert(new.repartition(8))
+    assert store.table().count() == 100 and len(store.read().inputFiles()) == 5
+
+
 def test_a_batch_replaces_only_the_laps_it_can_change(spark):
     root = config.run_dir(spark, "test-affected-laps")
     start = datetime(2025, 6, 14, 12, tzinfo=timezone.utc)

@@ -23,7 +23,7 @@ from pitwall import schemas
 from pitwall.functions.jsonfmt import JSON_OPTIONS
 from pitwall.operators import scan
 from pitwall.operators import snapshots as snap
-from pitwall.sinks.store import _exists
+from pitwall.sinks.store import _exists, in_order
 
 B = scan.DEFAULT_BLOCK_ROWS
 POLLS = T.StructType([
@@ -176,7 +176,7 @@ def ingest_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     try:
         messages, changed, new_state, lap_rows = process_batch(
             spark, batch, state, lambda epoch: last_laps(spark, f"{out_dir}/laps", epoch, batch_id), block_rows, held)
-        lap_rows.write.mode("overwrite").partitionBy("epoch").parquet(f"{out_dir}/laps/batch={batch_id}")
+        in_order(lap_rows, "epoch").write.mode("overwrite").parquet(f"{out_dir}/laps/batch={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
         changed.write.mode("overwrite").parquet(f"{out_dir}/changed_laps/batch={batch_id}")
         messages.write.mode("overwrite").parquet(f"{out_dir}/messages/batch={batch_id}")

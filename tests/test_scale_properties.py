@@ -9,6 +9,7 @@ from pitwall.operators import ids as id_ops
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import positions as pos_ops
 from pitwall.operators import scan
+from pitwall.operators import snapshots as snap_ops
 
 T0 = datetime(2025, 6, 14, 13, 0, tzinfo=timezone.utc)
 
@@ -92,3 +93,15 @@ def test_id_blocks_never_exceed_their_size(spark):
     assert [r.id for r in rows] == list(range(101, 5101))
     sizes = scan.seq_blocks(df, "seq", 64).groupBy(scan.BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] <= 64
+
+
+def test_snapshot_bodies_are_not_broadcast(spark, tmp_path):
+    """Made-up fetches whose bodies repeat, so that their file is far smaller than they are."""
+    body = '[{"session_key": 1, "driver_number": 7, "lap_number": 1}]'
+    spark.range(200).select(F.col("id").alias("fetch_id"), F.col("id").alias("cycle"), F.lit("laps").alias("feed"),
+                            F.lit(200).alias("http_status"), F.lit(body).alias("body")).write.parquet(f"{tmp_path}/polls")
+    polls = spark.read.parquet(f"{tmp_path}/polls")
+    marked = spark.range(200).select(F.col("id").alias("fetch_id"), F.lit(1).alias("epoch"), F.lit(1).alias("size"), F.lit(0).alias("mark"))
+    new = snap_ops.new_elements(polls, marked)
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert new.count() == 200

@@ -57,6 +57,19 @@ def test_no_task_sorts_all_instants_of_a_slot(spark):
     assert by_instant and all("_second#" in spec for spec in by_instant)
 
 
+def test_cutting_a_busy_slot_moves_none_of_its_rows(spark):
+    """The short lists of cuts go to the rows, whatever Spark guesses about their size."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pos = hot_positions(spark)
+        blocked = scan.time_blocks(pos, schemas.KEY, "date", scan.time_stats(pos, schemas.KEY, "date", 100))
+        plan = blocked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_windows_deal_a_hot_key_by_block_without_broadcast(spark):
     """Joining the cuts by a shuffle on the key alone must not carry over to the window."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

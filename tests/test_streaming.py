@@ -159,3 +159,10 @@ def test_a_batch_replaces_only_the_laps_it_can_change(spark):
     store = LapStore(spark, f"{root}/out/driver_laps")
     newest = store.read().agg(F.max("version")).first()[0]
     assert [r.lap_number for r in store.changes(1, newest - 1).collect()] == [35]
+
+
+def test_earlier_arrival_numbers_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).withColumnRenamed("id", "seq").write.parquet(f"{tmp_path}/seen")
+    new = jobs.unseen(spark.range(990, 1010).withColumnRenamed("id", "seq"), spark.read.parquet(f"{tmp_path}/seen"))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.seq for r in new.collect()) == list(range(1000, 1010))

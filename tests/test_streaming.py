@@ -166,3 +166,15 @@ def test_earlier_arrival_numbers_are_not_broadcast(spark, tmp_path):
     new = jobs.unseen(spark.range(990, 1010).withColumnRenamed("id", "seq"), spark.read.parquet(f"{tmp_path}/seen"))
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.seq for r in new.collect()) == list(range(1000, 1010))
+
+
+def test_a_batch_of_positions_reads_only_its_sessions(spark, monkeypatch):
+    root, start = config.run_dir(spark, "test-latest-sessions"), datetime(2025, 6, 14, 12, tzinfo=timezone.utc)
+    asked, of_sessions = [], jobs.of_sessions
+    monkeypatch.setattr(jobs, "of_sessions", lambda stored, keys: asked.append(of_sessions(stored, keys)) or asked[-1])
+    for batch in range(3):
+        jobs.merge_latest(spark, root, spark.createDataFrame([(batch, batch, 7, start, 1)], schemas.POSITION), batch)
+    jobs.merge_latest(spark, root, spark.createDataFrame([(9, 1, 7, start, 4)], schemas.POSITION), 3)
+    assert "session_key#" in asked[-1]._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
+    latest = spark.read.parquet(f"{root}/latest_position").orderBy("session_key").collect()
+    assert [(r.session_key, r.seq) for r in latest] == [(0, 0), (1, 9), (2, 2)]

@@ -161,6 +161,22 @@ def test_a_batch_replaces_only_the_laps_it_can_change(spark):
     assert [r.lap_number for r in store.changes(1, newest - 1).collect()] == [35]
 
 
+def test_tables_of_a_batch_do_not_carry_the_plans_before_them(spark, monkeypatch):
+    root = config.run_dir(spark, "test-short-plans")
+    land(laps_df(spark), f"{root}/in/lap_feed")
+    land(positions_df(spark), f"{root}/in/position_feed")
+    land(drivers_df(spark), f"{root}/in/driver_feed")
+    plans, replace = [], LapStore.replace_keys
+
+    def noted(store, new, touched):
+        plans.append(new._jdf.queryExecution().optimizedPlan().toString())
+        replace(store, new, touched)
+    monkeypatch.setattr(LapStore, "replace_keys", noted)
+    assert jobs.run_driver_laps(spark, f"{root}/in", f"{root}/out").count() > 0
+    assert plans and not any("InMemoryRelation" in plan or "Join" in plan for plan in plans)
+    assert not Path(f"{root}/out/staging/driver_laps-0").exists()
+
+
 def test_earlier_arrival_numbers_are_not_broadcast(spark, tmp_path):
     spark.range(1000).withColumnRenamed("id", "seq").write.parquet(f"{tmp_path}/seen")
     new = jobs.unseen(spark.range(990, 1010).withColumnRenamed("id", "seq"), spark.read.parquet(f"{tmp_path}/seen"))

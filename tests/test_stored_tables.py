@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall import config, schemas
 from pitwall.sinks import catalog
 from pitwall.sinks.drivers import DriverHistory
-from pitwall.sinks.store import Header, LapStore
+from pitwall.sinks.store import ControlStore, Header, LapStore
 from pitwall.sinks.topics import publish
 
 START = datetime(2025, 6, 1, 12)
@@ -82,3 +82,16 @@ def test_ids_go_on_from_the_header_without_a_look_at_other_sessions(spark):
     assert sorted((r.session_key, r.lap_number, r.id) for r in store.table().collect()) == [(1, 1, 1), (1, 2, 11), (2, 1, 2)]
     plan = store.merge(lap(1, 3))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(session_key" in plan or "session_key#" in plan.split("PartitionFilters: [", 1)[1][:60]
+
+
+def test_messages_of_many_sessions_are_stored_in_few_files(spark):
+    store = ControlStore(spark, f"{config.run_dir(spark, 'test-control')}/control")
+
+    def messages(first, last):
+        return spark.range(first, last).selectExpr("id AS seq", "id % 40 AS session_key", "timestamp_millis(id) AS date",
+                                                   "'Flag' AS category", "'GREEN' AS flag", "'made up' AS message")
+
+    assert [store.append(messages(*part)) for part in ((0, 80), (0, 80), (40, 120))] == [80, 0, 40]
+    rows = store.read().orderBy("id").collect()
+    assert [(r.id, r.seq, r.session_key) for r in rows] == [(n + 1, n, n % 40) for n in range(120)]
+    assert len(store.read().inputFiles()) < 40

@@ -218,3 +218,19 @@ def test_newest_row_puts_null_dates_last(spark):
                                      (3, 7, at(10), "Flag", "G", "m")], schemas.STORED_CONTROL)
     row = srv_ops.newest_row(control, "date").first()
     assert (row.session_key, row.id) == (7, 3)
+
+
+def test_times_in_the_form_of_messages_read_like_any_other(spark):
+    """Made-up times, among them days and hours that do not exist."""
+    texts = ["2025-02-28T23:59:59.999Z", "2024-02-29T00:00:00.500Z", "2025-02-29T10:00:00.000Z", "2025-13-01T00:00:00.000Z",
+             "2025-02-28T24:00:00.000Z", "2025-02-28T23:59:60.000Z"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        parse_time_text(F.col("t")).alias("short"), parse_time_text(F.replace("t", F.lit("Z"), F.lit("+00:00"))).alias("long")).collect()
+    assert [r.short for r in times] == [r.long for r in times]
+    assert [r.short is None for r in times] == [False, False, True, True, True, True]
+
+
+def test_only_json_objects_are_messages(spark):
+    texts = ['{"a": 1}', ' \n\t{"a": 1}', "{", "[1]", '"{"', "7", "null", "", None]
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_object(F.col("t")).isNotNull().alias("ok"))
+    assert [r.ok for r in read.collect()] == [True, True] + [False] * 7

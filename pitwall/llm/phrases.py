@@ -58,36 +58,43 @@ def word_numbers(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
     return b"".join(words.dictionary.to_pylist()), numbers[kept].astype(np.int32)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first one does."""
+    return np.append(True, values[1:] != values[:-1])
+
+
 def words_before(numbers: np.ndarray) -> np.ndarray:
     """The word before each suffix, with the suffixes sorted by their first four words."""
-    rank = numbers.astype(np.int64)
+    rank = numbers
     for step in (1, 2):
-        pair = rank * (rank.max() + 1) + np.roll(rank, -step)
+        pair = rank * (np.int64(rank.max()) + 1) + np.roll(rank, -step)
         order = np.argsort(pair, kind="stable")
-        rank = np.empty(len(pair), np.int64)
-        rank[order] = np.cumsum(np.append(0, np.diff(pair[order]) != 0))
+        rank = np.empty(len(pair), np.int32)
+        rank[order] = np.cumsum(changes(pair[order]), dtype=np.int32)
     return numbers[order - 1]
 
 
 class Index:
-    """Intervals of suffixes that start with the same words, found from the words before them."""
+    """Intervals of suffixes that start with the same words, found from the words before them.
+
+    Places are kept in 32 bits: several indexes are open in one executor, and these arrays are most of it."""
 
     def __init__(self, before: np.ndarray):
         # Where the suffix that starts one word later is: the n-th suffix that starts with a word
         # follows the n-th place that has this word before it.
-        self.later = np.argsort(before, kind="stable")
+        self.later = np.argsort(before, kind="stable").astype(np.int32)
         self.first = before[self.later]
-        self.starts = np.append(True, np.diff(self.first) != 0)
+        self.starts = changes(self.first)
 
     def intervals(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one word, two words and so on: the interval of each suffix, named by its first place,
         and those first places."""
         starts = self.starts
         for _ in range(DEPTH):
-            places = np.flatnonzero(starts)
-            interval = np.repeat(places, np.diff(np.append(places, len(starts))))
+            places = np.flatnonzero(starts).astype(np.int32)
+            interval = np.repeat(places, np.diff(places, append=np.int32(len(starts))))
             yield interval, places
-            starts = self.starts | np.append(True, np.diff(interval[self.later]) != 0)
+            starts = self.starts | changes(interval[self.later])
 
     def words(self, places: np.ndarray, count: int) -> list[np.ndarray]:
         """The first words of the suffixes at ``places``."""
@@ -98,7 +105,7 @@ class Index:
         return found
 
 
-def _vocabulary(words: bytes) -> pa.Array:
+def _vocabulary(words: pa.Buffer) -> pa.Array:
     ends = np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" ")) + 1
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(words)])
 
@@ -129,43 +136,50 @@ def build_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _counted(row: dict, index: Index, interval_starts: np.ndarray, usable: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """The intervals that are ``usable`` and hold no end of a piece, as rows of counts."""
-    counts = np.diff(np.append(interval_starts, len(index.first)))
-    words = index.words(interval_starts, size)
-    usable = usable & np.all(words, axis=0)
-    vocabulary = _vocabulary(row["vocabulary"])
-    places, counts, words = interval_starts[usable], counts[usable], [w[usable] for w in words]
+    counts = np.diff(interval_starts, append=np.int32(len(index.first)))[usable]
+    places = interval_starts[usable]
+    words = index.words(places, size)
+    whole = np.logical_and.reduce([w != 0 for w in words])
+    places, counts, words = places[whole], counts[whole], [w[whole] for w in words]
+    vocabulary, lang, shard = _vocabulary(row["vocabulary"].as_buffer()), row["lang"].as_py(), row["shard"].as_py()
     for at in range(0, len(places), ROWS_AT_ONCE):
         part = slice(at, at + ROWS_AT_ONCE)
         texts = pc.binary_join_element_wise(*[vocabulary.take(pa.array(w[part])) for w in words], pa.scalar(b"", pa.large_binary()))
         rows = len(texts)
         yield pa.RecordBatch.from_pydict({
-            "lang": pa.array([row["lang"]]).take(pa.array(np.zeros(rows, np.int8))), "shard": np.full(rows, row["shard"]),
-            "place": places[part].astype(np.int32), "words": np.full(rows, size, np.int32),
-            "phrase": texts.cast(pa.large_string()).cast(pa.string()), "count": counts[part]})
+            "lang": pa.array([lang]).take(pa.array(np.zeros(rows, np.int8))), "shard": np.full(rows, shard),
+            "place": places[part], "words": np.full(rows, size, np.int32),
+            "phrase": texts.cast(pa.large_string()).cast(pa.string()), "count": counts[part].astype(np.int64)})
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The indexes of ``batches`` one by one, as values that are not copied, because each is large."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield {name: batch[name][at] for name in batch.schema.names}
+            pa.default_memory_pool().release_unused()
 
 
 def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of all words and pairs of words of each index."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            index = Index(np.frombuffer(row["before"], np.int32))
-            for size, (_, places) in zip((1, 2), index.intervals()):
-                yield from _counted(row, index, places, np.ones(len(places), bool), size)
+    for row in _rows(batches):
+        index = Index(np.frombuffer(row["before"].as_buffer(), np.int32))
+        for size, (_, places) in zip((1, 2), index.intervals()):
+            yield from _counted(row, index, places, np.ones(len(places), bool), size)
 
 
 def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the longer phrases of each index in which all pairs of words are among its ``pairs``."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            index = Index(np.frombuffer(row["before"], np.int32))
-            frequent = np.zeros(len(index.first), bool)
-            frequent[row["pairs"]] = True
-            for size, (interval, places) in enumerate(index.intervals(), 1):
-                if size == 2:
-                    frequent = usable = frequent[interval]
-                elif size > 2:
-                    usable = frequent & usable[index.later]
-                    yield from _counted(row, index, places, usable[places], size)
+    for row in _rows(batches):
+        index = Index(np.frombuffer(row["before"].as_buffer(), np.int32))
+        frequent = np.zeros(len(index.first), bool)
+        frequent[row["pairs"].values.to_numpy()] = True
+        for size, (interval, places) in enumerate(index.intervals(), 1):
+            if size == 2:
+                frequent = usable = frequent[interval]
+            elif size > 2:
+                usable = frequent & usable[index.later]
+                yield from _counted(row, index, places, usable[places], size)
 
 
 def _part(phrase: str, start: int, end: str) -> F.Column:
@@ -182,7 +196,10 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, least_count: int) ->
     short = stored(indexes.mapInArrow(count_short, COUNTS).withColumn("total", F.sum("count").over(same))
                    .where(F.col("total") >= least_count), "short-phrases")
     pairs = short.where("words = 2").groupBy("shard").agg(F.collect_list("place").alias("pairs"))
-    longer = indexes.join(pairs, "shard").mapInArrow(count_long, COUNTS).groupBy("lang", "phrase", "words") \
+    # Indexes are megabytes each and compress well: as many partitions as indexes keep a task to a few of them,
+    # and hashing the pairs instead of sorting both sides keeps them out of memory.
+    spread = indexes.repartition(max(1, indexes.count()), "shard")
+    longer = spread.join(pairs.hint("shuffle_hash"), "shard").mapInArrow(count_long, COUNTS).groupBy("lang", "phrase", "words") \
         .agg(F.sum("count").alias("count")).where(F.col("count") >= least_count)
     counts = short.groupBy("lang", "phrase", "words").agg(F.first("total").alias("count")).unionByName(longer) \
         .withColumn("phrase", F.rtrim("phrase"))

@@ -72,3 +72,24 @@ def test_shards_are_cut_by_size_and_empty_tables_have_no_phrases(spark, rows, mo
     assert sum(m["n_words"] for m in made if m["lang"] == "en") == next(
         e[6] for e in expected(rows, 30) if e[0] == "en")
     assert phrases.collocations(spark.createDataFrame([], DOC)).count() == 0
+
+
+def test_memory_of_counting_does_not_grow_with_the_indexes_of_a_batch():
+    import tracemalloc
+
+    import pyarrow as pa
+    text = " ".join(random.Random(5).choices(["new", "york", "city", "hall", "the"], k=100_000)).encode()
+    vocabulary, numbers = phrases.word_numbers([text])
+    row = {"lang": "en", "shard": 1, "vocabulary": vocabulary, "before": phrases.words_before(numbers).tobytes()}
+
+    def peak(indexes):
+        batch = pa.RecordBatch.from_pylist([row] * indexes)
+        tracemalloc.start()
+        for _ in phrases.count_short([batch]):
+            pass
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+
+    peak(1)
+    assert peak(16) < 1.5 * peak(1)

@@ -118,3 +118,10 @@ def test_snapshot_bodies_are_not_broadcast(spark, tmp_path):
     new = snap_ops.new_elements(polls, marked)
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
     assert new.count() == 200
+
+
+def test_rows_that_compress_well_do_not_fill_a_task(spark):
+    # These rows take about five bytes each in a shuffle, but a sort needs several times that.
+    rows = spark.range(40_000_000).repartition("id")
+    tasks = rows.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 5_000_000
